@@ -62,6 +62,12 @@ def local_session(
         .config("spark.sql.session.timeZone", SESSION_TIME_ZONE)
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        # Local disk only: no checksum side files, and list partition folders
+        # on the driver instead of with a listing job (which pays off on object
+        # stores with many folders, not on one machine).
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.hadoop.fs.file.impl.disable.cache", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

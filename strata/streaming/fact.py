@@ -22,7 +22,7 @@ from strata.plans.lakehouse import fact_layout
 from strata.session import fresh_folder, use_utc
 from strata.streaming.silver import SILVER_STREAM_CLEAN_SQL
 from strata.sources.tables import ParquetTable
-from strata.streaming.silver import SILVER_STREAM_SCHEMA, start_silver_stream
+from strata.streaming.silver import SILVER_STREAM_SCHEMA, run_silver_stream
 from strata.streaming.sources import stream_files, stream_source
 
 FACT_KEYS = ["Sales_Date", "Customer_ID", "Product_ID"]
@@ -87,8 +87,7 @@ def fact_sales_stream_aggregate(spark: SparkSession, source: str) -> DataFrame:
     output, and restart the fact stream once from its checkpoint."""
     use_utc(spark)
     root = fresh_folder(spark, "fact_stream")
-    silver_path = f"{root}/silver"
-    start_silver_stream(spark, stream_source(spark, source, "txn_raw"), silver_path, f"{root}/_ck_silver").awaitTermination()
+    silver_path = run_silver_stream(spark, stream_source(spark, source, "txn_raw"), f"{root}/silver_stream")
     fact = ParquetTable(spark, f"{root}/fact_sales")
     for _ in range(2):
         start_fact_stream(

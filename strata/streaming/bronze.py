@@ -1,9 +1,10 @@
 """Streaming bronze landing: newly arriving raw files appended exactly once.
 
-Each micro-batch lists its files (a zero-column scan), checks every file's
-Parquet footer against the declared schema, appends the rows of fitting files
-to the bronze table and records misfits in a set-aside table instead of
-reading them. The bronze commit carries the micro-batch id, so a batch that is
+The stream carries the paths of new files (their contents are not read by the
+stream). Each micro-batch checks every file's Parquet footer against the
+declared schema, appends the rows of fitting files, read with that schema, to
+the bronze table, and records misfits in a set-aside table instead of reading
+them. The bronze commit carries the micro-batch id, so a batch that is
 replayed after a stop (committed to the table but not yet to the stream
 checkpoint) is recognised and skipped: no file is lost or appended twice.
 """
@@ -11,14 +12,13 @@ checkpoint) is recognised and skipped: no file is lost or appended twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans.sql import RAW_SQL
 from strata.session import fresh_folder
 from strata.sources.raw import TXN_RAW_SCHEMA, source_path
 from strata.sources.tables import ParquetTable
-from strata.streaming.sources import stream_files
+from strata.streaming.sources import stream_file_paths
 
 SET_ASIDE_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("file_schema", T.StringType())]
@@ -43,7 +43,8 @@ def land_batch(
     snap = bronze.snapshot()
     if snap is not None and batch_id in snap.batches:
         return
-    files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
+    # One row per new file, bounded by the trigger's file limit.
+    files = [r.path for r in batch.collect()]
     good, bad = [], []
     for f in files:
         s = spark.read.parquet(f).schema
@@ -69,7 +70,7 @@ def start_bronze_stream(
 ):
     """Start the landing stream (available-now trigger: process what has
     arrived, then stop). Returns the StreamingQuery."""
-    stream = stream_files(spark, landing, schema, max_files_per_trigger)
+    stream = stream_file_paths(spark, landing, max_files_per_trigger)
     return (
         stream.writeStream.foreachBatch(lambda df, epoch: land_batch(spark, df, epoch, bronze, set_aside, schema))
         .option("checkpointLocation", checkpoint)

@@ -295,3 +295,24 @@ def fact_silver_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return reports.fact_silver_reconciliation(lake.silver(), lake.fact())
 
 
+
+
+# --- learned price imputation ---------------------------------------------------
+
+def price_imputation_learned(spark: SparkSession, source: str) -> DataFrame:
+    """Valid-quantity raw rows with missing prices filled by the additive
+    log-price model (product list price, product, location, customer, month,
+    weekday effects) trained on the priced rows; ``imputed`` marks filled rows."""
+    from strata.functions.timestamps import parse_timestamp
+    from strata.operators.cleanse import keep_positive
+    from strata.operators.price_model import fit, impute_with_model
+    from strata.session import checkpoint_root
+    from strata.sources.raw import TXN_RAW_SCHEMA
+
+    checkpoint_root(spark)
+    lake = Lakehouse(spark, source)
+    products = lake.raw("product_ref")
+    kept = keep_positive(lake.raw("txn_raw")).withColumn("__ts", parse_timestamp("Timestamp"))
+    model = fit(kept.where(F.col("Price").isNotNull()), products)
+    out = impute_with_model(kept, products, model)
+    return out.select(*[f.name for f in TXN_RAW_SCHEMA.fields], "imputed")

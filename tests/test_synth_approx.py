@@ -111,3 +111,37 @@ def test_generator_rates_and_cleaning(spark):
     silver = clean_transactions(raw.withColumn("ingestion_timestamp", F.current_timestamp()))
     assert silver.where("Timestamp IS NULL").count() == 0
     assert silver.count() == raw.where("Quantity > 0").count()
+
+
+def test_learned_price_model_beats_product_median_on_held_out_rows(spark, sf001):
+    from strata.functions.draws import uniform
+    from strata.functions.timestamps import parse_timestamp
+    from strata.operators.cleanse import group_median
+    from strata.operators.price_model import fit, predict
+    from strata.sources.raw import read_source
+
+    raw = read_source(spark, sf001, "txn_raw").where("Quantity > 0 AND Price > 0")
+    raw = raw.withColumn("__ts", parse_timestamp("Timestamp"))
+    products = read_source(spark, sf001, "product_ref")
+    held_out = uniform(11, "holdout", "Transaction_ID", "ingestion_timestamp") < 0.1
+    train, test = raw.where(~held_out), raw.where(held_out)
+    model = fit(train, products)
+    med = group_median(train, "Product_ID", "Price", out="__med")
+    overall = train.agg(F.percentile_approx("Price", 0.5)).first()[0]
+    scored = predict(test, products, model).join(med, "Product_ID", "left")
+    errs = scored.agg(
+        F.avg(F.abs(F.col("__pred") - F.col("Price"))).alias("model"),
+        F.avg(F.abs(F.coalesce("__med", F.lit(overall)) - F.col("Price"))).alias("median"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert errs.n > 1000
+    assert errs.model < errs.median
+
+
+def test_learned_imputation_fills_only_missing_prices(spark, sf0001):
+    out = gold_jobs.price_imputation_learned(spark, sf0001)
+    raw = spark.read.parquet(f"{sf0001}/txn_raw.parquet").where("Quantity > 0")
+    assert out.count() == raw.count()
+    assert out.where("imputed AND Price IS NULL").count() == 0
+    cents = F.sum(F.round(F.col("Price") * 100).cast("long"))
+    assert out.where("NOT imputed").select(cents).first()[0] == raw.select(cents).first()[0]

@@ -9,7 +9,8 @@ either side is no change) close at the update time and one version opens.
 
 Only the current rows of the keys in the batch can change, so the dimension
 is split into untouched rows and, per key, its current rows plus its updates
-of this batch; a grouped pandas function folds each key's updates in order.
+of this batch. These are hash-partitioned and sorted by key in the JVM, and a
+pandas function folds each task's keys in one pass over its Arrow batches.
 A key's group holds its one or two current rows and its changes within one
 micro-batch (bounded by the trigger size). The new dimension is committed
 with the micro-batch id, so a batch replayed after a stop is skipped.
@@ -18,6 +19,8 @@ Micro-batches must arrive in time order (files of the feed in time order).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,39 +49,77 @@ def _differs(old, new) -> bool:
     return old is not None and new is not None and old != new
 
 
-def fold_key(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one key's updates (kind 1) in order to its current rows (kind 0)."""
-    key = rows["Customer_ID"].iloc[0]
-    end = OPEN_END_EPOCH_SECONDS * 1_000_000
+def _text(x):
+    return None if x is None or (isinstance(x, float) and x != x) else x
 
-    def val(x):
-        return None if pd.isna(x) else x
 
-    cur = rows[rows["kind"] == 0]
-    versions = [
-        [val(r.Customer_Location), int(r.valid_from), int(r.valid_to), bool(r.is_current)]
-        for r in cur.itertuples(index=False)
-    ]
-    ups = rows[rows["kind"] == 1].copy()
-    ups["__null"] = ups["Customer_Location"].isna()
-    ups = ups.sort_values(["valid_from", "__null", "Customer_Location"], kind="mergesort")
-    for u in ups.itertuples(index=False):
-        ts, loc = int(u.valid_from), val(u.Customer_Location)
+def fold_key(current: list, updates: list) -> list:
+    """Apply one key's updates, (ts, location), in order to its current rows,
+    [location, valid_from, valid_to, True]; returns all resulting rows."""
+    end = OPEN_END_EPOCH_SECONDS * 1_000_000
+    versions = [list(v) for v in current]
+    for ts, loc in sorted(updates, key=lambda u: (u[0], u[1] is None, u[1] or "")):
         open_rows = [v for v in versions if v[3]]
-        if open_rows and ts <= max(v[1] for v in open_rows):
-            continue
         if open_rows:
+            if ts <= max(v[1] for v in open_rows):
+                continue
             closing = [v for v in open_rows if _differs(v[0], loc)]
             if not closing:
                 continue
             for v in closing:
                 v[2], v[3] = ts, False
         versions.append([loc, ts, end, True])
-    out = pd.DataFrame(versions, columns=["Customer_Location", "valid_from", "valid_to", "is_current"])
-    out.insert(0, "Customer_ID", key)
-    return out.astype({"valid_from": "int64", "valid_to": "int64", "is_current": "bool"})[
-        [f.name for f in FOLD_SCHEMA.fields]
-    ]
+    return versions
+
+
+def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold every key of a partition whose rows arrive sorted by key; a key's
+    rows may span Arrow batches, so the current key is carried over."""
+    out_key, out_loc, out_from, out_to, out_cur = [], [], [], [], []
+    key, current, updates = None, [], []
+
+    def flush():
+        for v in fold_key(current, updates):
+            out_key.append(key)
+            out_loc.append(v[0])
+            out_from.append(v[1])
+            out_to.append(v[2])
+            out_cur.append(v[3])
+
+    def frame():
+        df = pd.DataFrame(
+            {
+                "Customer_ID": pd.array(out_key, dtype="int64"),
+                "Customer_Location": out_loc,
+                "valid_from": pd.array(out_from, dtype="int64"),
+                "valid_to": pd.array(out_to, dtype="int64"),
+                "is_current": pd.array(out_cur, dtype="bool"),
+            }
+        )
+        for lst in (out_key, out_loc, out_from, out_to, out_cur):
+            lst.clear()
+        return df
+
+    for pdf in batches:
+        keys = pdf["Customer_ID"].tolist()
+        kinds = pdf["kind"].tolist()
+        locs = [_text(x) for x in pdf["Customer_Location"].tolist()]
+        starts = pdf["valid_from"].tolist()
+        ends = pdf["valid_to"].tolist()
+        for i, k in enumerate(keys):
+            if k != key:
+                if key is not None:
+                    flush()
+                key, current, updates = k, [], []
+            if kinds[i] == 0:
+                current.append([locs[i], int(starts[i]), int(ends[i]), True])
+            else:
+                updates.append((int(starts[i]), locs[i]))
+        if len(out_key) >= 10000:
+            yield frame()
+    if key is not None:
+        flush()
+    yield frame()
 
 
 def apply_in_order(dim: DataFrame, updates: DataFrame) -> DataFrame:
@@ -101,7 +142,10 @@ def apply_in_order(dim: DataFrame, updates: DataFrame) -> DataFrame:
             F.lit(None).cast("long").alias("valid_to"), F.lit(None).cast("boolean").alias("is_current"),
         )
     )
-    folded = work.groupBy("Customer_ID").applyInPandas(fold_key, FOLD_SCHEMA).select(
+    # Hash-partition by key and sort inside each task (JVM side), then fold each
+    # task's keys in one pass over its Arrow batches.
+    ordered = work.repartition("Customer_ID").sortWithinPartitions("Customer_ID")
+    folded = ordered.mapInPandas(fold_partitions, FOLD_SCHEMA).select(
         "Customer_ID", "Customer_Location",
         F.timestamp_micros("valid_from").alias("valid_from"), F.timestamp_micros("valid_to").alias("valid_to"),
         "is_current",

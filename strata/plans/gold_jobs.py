@@ -162,8 +162,12 @@ OPTIMIZE_FACT_SALES_SQL = FACT_SQL
 
 
 def optimize_fact_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Compact each date partition and Z-order it on customer and product."""
-    t = _fact_copy(spark, source, "fact_sales")
+    """Compact each date partition of the published fact table and Z-order it
+    on customer and product, in place: the new layout is committed as a new
+    version, so readers see the old or the new files, never a mix."""
+    lake = Lakehouse(spark, source)
+    lake.fact()
+    t = lake.table("fact_sales")
     zorder(t, ("Customer_ID", "Product_ID"))
     return t.read()
 
@@ -182,10 +186,11 @@ OPTIMIZE_SILVER_SQL = SILVER_SQL
 
 
 def optimize_silver(spark: SparkSession, source: str) -> DataFrame:
-    """Compact silver into fewer files Z-ordered on customer and product."""
+    """Compact the published silver table into fewer files Z-ordered on
+    customer and product, in place (a new committed version)."""
     lake = Lakehouse(spark, source)
-    t = ParquetTable(spark, fresh_folder(spark, "silver"))
-    t.overwrite(lake.silver())
+    lake.silver()
+    t = lake.table("silver")
     zorder(t, ("Customer_ID", "Product_ID"))
     return t.read()
 

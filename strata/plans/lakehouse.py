@@ -54,9 +54,13 @@ def fact_layout(df: DataFrame) -> DataFrame:
     )
 
 
-def write_fact(fact: DataFrame, target: ParquetTable, max_records_per_file: int = 5_000_000):
+def write_fact(
+    fact: DataFrame, target: ParquetTable, max_records_per_file: int = 5_000_000, properties: dict | None = None
+):
     """Overwrite the fact table, partitioned by Sales_Date (NULL date included)."""
-    return target.overwrite(fact_layout(fact.select(*FACT_COLUMNS)), ["Sales_Date"], max_records_per_file)
+    return target.overwrite(
+        fact_layout(fact.select(*FACT_COLUMNS)), ["Sales_Date"], max_records_per_file, properties=properties
+    )
 
 
 def source_signature(spark: SparkSession, folder: str, names=("txn_raw",)) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.locations import fold
+from strata.operators.joins import interval_join
 from strata.operators.scd import current_rows, ts_literal
 from strata.operators.star import from_cents, revenue_cents
 
@@ -99,16 +100,13 @@ def sales_rollup_location_month(silver: DataFrame) -> DataFrame:
 
 def versions_at_sale(silver: DataFrame, dim: DataFrame) -> DataFrame:
     """Silver rows with a time and a key, each paired with every version of
-    its customer valid at the sale. An equi-join on the key plus a range
-    filter: the versions of one key are few (its history), so the pairs per
-    sale stay bounded and adaptive execution splits a hot customer's sales."""
+    its customer valid at the sale (a bucketed interval join, so a hot
+    customer's sales only meet the versions of their own week)."""
     s = silver.where(F.col("Timestamp").isNotNull() & F.col("Customer_ID").isNotNull())
     d = dim.select(
         F.col("Customer_ID").alias("__k"), F.col("Customer_Location").alias("dim_location"), "valid_from", "valid_to"
     )
-    return s.join(
-        d, (s["Customer_ID"] == d["__k"]) & (d["valid_from"] <= s["Timestamp"]) & (s["Timestamp"] < d["valid_to"])
-    )
+    return interval_join(s, d, "Customer_ID", "Timestamp", "__k")
 
 
 def sale_location_mismatch(silver: DataFrame, dim: DataFrame) -> DataFrame:
@@ -127,11 +125,7 @@ def sales_by_location_as_of(silver: DataFrame, dim: DataFrame) -> DataFrame:
     d = dim.select(
         F.col("Customer_ID").alias("__k"), F.col("Customer_Location").alias("__loc"), "valid_from", "valid_to"
     )
-    pairs = s.join(
-        d,
-        (s["Customer_ID"] == d["__k"]) & (d["valid_from"] <= s["Timestamp"]) & (s["Timestamp"] < d["valid_to"]),
-        "left",
-    )
+    pairs = interval_join(s, d, "Customer_ID", "Timestamp", "__k", how="left")
     return pairs.groupBy(F.col("__loc").alias("Customer_Location"), month_start(F.col("Timestamp")).alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("sales"),
         F.sum(F.col("Quantity").cast("long")).alias("quantity"),

@@ -19,6 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.merge import merge_rows
+
 #: Seconds from the epoch to 9999-12-31 00:00:00 UTC, the end of open versions.
 OPEN_END_EPOCH_SECONDS = 253402214400
 
@@ -279,16 +281,19 @@ def scd1_upsert(
 ) -> DataFrame:
     """Type-1 upsert of the newest update per key into a one-row-per-key table
     (key, value, updated_at): a later update replaces the row, an unknown key
-    is inserted, everything else stays."""
-    latest = latest_update_per_key(updates, key, tracked, time_col).select(
-        F.col(key).alias("__k"), F.col(tracked).alias("__new"), F.col(time_col).alias("__ts")
-    )
-    j = target.join(latest, target[key] == latest["__k"], "full_outer")
-    take_new = F.col("__k").isNotNull() & (target[key].isNull() | (F.col("__ts") > F.col("updated_at")))
-    return j.select(
-        F.when(take_new, F.col("__k")).otherwise(target[key]).alias(key),
-        F.when(take_new, F.col("__new")).otherwise(F.col(tracked)).alias(tracked),
-        F.when(take_new, F.col("__ts")).otherwise(F.col("updated_at")).alias("updated_at"),
+    is inserted, everything else stays. A MERGE with one source row per key."""
+    latest = latest_update_per_key(updates, key, tracked, time_col)
+    return merge_rows(
+        target,
+        latest,
+        on=[key],
+        update_when=lambda t, s: s(time_col) > t("updated_at"),
+        update_set={tracked: lambda t, s: s(tracked), "updated_at": lambda t, s: s(time_col)},
+        insert_values={
+            key: lambda t, s: s(key),
+            tracked: lambda t, s: s(tracked),
+            "updated_at": lambda t, s: s(time_col),
+        },
     )
 
 

@@ -150,3 +150,21 @@ def test_weekly_replay_equals_separate_runs(spark, scratch_dir):
         week = upd.where((F.col("update_ts") >= F.lit(lo)) & (F.col("update_ts") < F.lit(hi)))
         by_hand = spark.createDataFrame(scd.scd2_apply(by_hand, week).collect(), CUSTOMER_DIM_SCHEMA)
     assert rows(t.read()) == rows(by_hand)
+
+
+def test_merge_rows_update_insert_keep_and_ambiguity(spark):
+    import pytest
+    from strata.operators.merge import merge_rows
+
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 10), (3, "c", 10)], "k long, v string, ts long")
+    source = spark.createDataFrame([(1, "A", 20), (2, "B", 5), (4, "D", 30)], "k long, v string, ts long")
+    out = merge_rows(
+        target, source, ["k"],
+        update_when=lambda t, s: s("ts") > t("ts"),
+        update_set={"v": lambda t, s: s("v"), "ts": lambda t, s: s("ts")},
+        insert_values={"k": lambda t, s: s("k"), "v": lambda t, s: s("v"), "ts": lambda t, s: s("ts")},
+    )
+    assert sorted(map(tuple, out.collect())) == [(1, "A", 20), (2, "b", 10), (3, "c", 10), (4, "D", 30)]
+    twice = source.unionByName(spark.createDataFrame([(1, "Z", 40)], "k long, v string, ts long"))
+    with pytest.raises(Exception, match="ambiguous merge"):
+        merge_rows(target, twice, ["k"], None, {"v": lambda t, s: s("v")}, {}).collect()

@@ -257,3 +257,22 @@ def customer_product_rows(fact: DataFrame, customer: int, product: int) -> DataF
 def snapshot_at(dim: DataFrame, at) -> DataFrame:
     t = ts_literal(at)
     return dim.where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
+
+
+def sales_with_customer_version(silver: DataFrame, dim: DataFrame) -> DataFrame:
+    """Point-in-time star join: each dated sale with the customer version valid
+    at the sale (every such version in dirty history; none kept as NULL)."""
+    s = silver.where(F.col("Timestamp").isNotNull()).select(
+        "Transaction_ID", "Customer_ID", "Product_ID", "Timestamp", "Quantity", "Price"
+    )
+    d = dim.select(
+        F.col("Customer_ID").alias("__k"),
+        F.col("Customer_Location").alias("version_location"),
+        F.col("valid_from").alias("version_valid_from"),
+        F.col("valid_to").alias("__to"),
+    )
+    pairs = interval_join(s, d, "Customer_ID", "Timestamp", "__k", "version_valid_from", "__to", how="left")
+    return pairs.select(
+        "Transaction_ID", "Customer_ID", "Product_ID", "Timestamp", "Quantity", "Price", "version_location",
+        "version_valid_from",
+    )

@@ -118,6 +118,19 @@ def sales_by_location_as_of(spark: SparkSession, source: str) -> DataFrame:
     return reports.sales_by_location_as_of(lake.silver(), lake.raw("customer_dim"))
 
 
+SALES_WITH_CUSTOMER_VERSION_SQL = f"""SELECT s.Transaction_ID, s.Customer_ID, s.Product_ID, s.Timestamp, s.Quantity, s.Price,
+       d.Customer_Location AS version_location, d.valid_from AS version_valid_from
+FROM ({SILVER_SQL}) s LEFT JOIN ({DIM_SQL}) d
+  ON s.Customer_ID = d.Customer_ID AND d.valid_from <= s.Timestamp AND s.Timestamp < d.valid_to
+WHERE s.Timestamp IS NOT NULL"""
+
+
+def sales_with_customer_version(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned sales enriched with the customer's location version valid at the sale."""
+    lake = Lakehouse(spark, source)
+    return reports.sales_with_customer_version(lake.silver(), lake.raw("customer_dim"))
+
+
 # --- fact and calendar ----------------------------------------------------------
 
 FACT_SALES_DAILY_SQL = FACT_SQL

@@ -8,6 +8,8 @@ Z-ordering maps each clustering column to an 8-bit bucket by approximate
 quantiles (robust to skewed keys: a hot key takes one bucket, the rest spread
 evenly), interleaves the bucket bits into one Z-value and range-partitions by
 it, so filters on either column, or on both, hit few files' min/max ranges.
+The quantile split points are computed once per rewrite and inlined as
+literals, so the range sampling and the write do not recompute them.
 """
 
 from __future__ import annotations
@@ -64,26 +66,42 @@ def interleave(a: Column, b: Column, bits: int = Z_BITS) -> Column:
     return z
 
 
-def zorder_frame(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS, accuracy: int = 10000) -> DataFrame:
-    """``df`` with a ``__z`` column: Z-value of the quantile buckets of two columns.
+def split_points(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS, accuracy: int = 10000) -> list[list[float]]:
+    """Approximate quantile split points (2^bits - 1 per column) from one
+    global ``percentile_approx`` aggregate, a mergeable sketch with partial
+    results per task. The result has a fixed size whatever the data, so it is
+    brought to the driver and used as literals."""
+    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"__s{i}") for i, c in enumerate(cols)]).first()
+    return [list(row[i] or []) for i in range(len(cols))]
+
+
+def bucketed(df: DataFrame, cols: Sequence[str], splits: list[list[float]]) -> DataFrame:
+    """Add ``__b0``, ``__b1``...: each column's quantile bucket, by a binary
+    search over its split points (Spark ML's Bucketizer, JVM side). NULL goes
+    to bucket 0; repeated split points of a skewed column collapse into one."""
+    from pyspark.ml.feature import Bucketizer
 
-    Split points come from one global ``percentile_approx`` aggregate (a
-    mergeable sketch, no sort). Its single row of 2^bits - 1 values per column
-    has a fixed size whatever the data, so it is broadcast to every task."""
+    inputs, outputs, arrays = [], [], []
+    for i, (c, sp) in enumerate(zip(cols, splits)):
+        inner = sorted(set(x for x in sp if x is not None and x == x))
+        arrays.append([float("-inf"), *inner, float("inf")])
+        df = df.withColumn(f"__v{i}", F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))))
+        inputs.append(f"__v{i}")
+        outputs.append(f"__bd{i}")
+    out = Bucketizer(splitsArray=arrays, inputCols=inputs, outputCols=outputs, handleInvalid="keep").transform(df)
+    for i in range(len(cols)):
+        out = out.withColumn(f"__b{i}", F.col(f"__bd{i}").cast("int")).drop(f"__bd{i}", f"__v{i}")
+    return out
+
+
+def zorder_frame(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS, accuracy: int = 10000) -> DataFrame:
+    """``df`` with a ``__z`` column: Z-value of the quantile buckets of two columns."""
     if len(cols) != 2:
         raise ValueError("Z-ordering here clusters on exactly two columns")
-    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
-    splits = df.agg(
-        *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"__s{i}") for i, c in enumerate(cols)]
-    )
-    j = df.crossJoin(F.broadcast(splits))
-    buckets = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        # Bucket = number of split points below the value; NULL goes to bucket 0.
-        b = F.coalesce(F.size(F.filter(F.col(f"__s{i}"), lambda s: s < v)), F.lit(0))
-        buckets.append(F.when(v.isNull(), F.lit(0)).otherwise(b))
-    return j.withColumn("__z", interleave(buckets[0], buckets[1], bits)).drop("__s0", "__s1")
+    splits = split_points(df, cols, bits, accuracy)
+    out = bucketed(df, cols, splits)
+    return out.withColumn("__z", interleave(F.col("__b0"), F.col("__b1"), bits)).drop("__b0", "__b1")
 
 
 def zorder(

@@ -28,8 +28,7 @@ Z_BITS = 8
 
 def files_for(table: ParquetTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
     """Number of output files near the target size, from the current files."""
-    total = sum(size for _, size in table.data_files())
-    return max(1, math.ceil(total / max(1, target_bytes)))
+    return max(1, math.ceil(table.size_bytes() / max(1, target_bytes)))
 
 
 def compact(

@@ -1,6 +1,6 @@
-"""Shared DuckDB fragments for the reference SQL of the jobs.
+"""Shared DuckDB fragments for the jobs' result SQL.
 
-The reference SQL states what a job returns in a second engine over the same
+Each job's SQL states what it returns, in a second engine over the same
 source tables (registered as views under their names); the test suite compares
 both. Times are kept as naive UTC timestamps on the DuckDB side.
 """

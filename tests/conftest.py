@@ -16,7 +16,7 @@ ROOT = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-from strata.session import local_session  # noqa: E402
+from strata.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -43,7 +43,6 @@ def test_bronze_stream_sets_aside_misfits_and_survives_restarts(spark, sf0001, s
 
 
 def test_silver_stream_keeps_earliest_load_across_batches(spark, sf001, scratch_dir):
-    from strata.plans.sql import PARSED_TIMESTAMP_SQL  # noqa: F401  (same rules as the batch job)
     from strata.streaming.silver import SILVER_STREAM_CLEAN_SQL
     from helpers import duckdb_rows, norm_rows
 

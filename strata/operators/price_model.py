@@ -46,7 +46,7 @@ def _base(df: DataFrame, products: DataFrame, medians: DataFrame, mean: Column)
 def fit(
     priced: DataFrame,
     products: DataFrame,
-    rounds: int = 3,
+    rounds: int = 1,
     shrinkage: float = 5.0,
     factors: Sequence[str] = FACTORS,
 ) -> dict:
@@ -60,7 +60,9 @@ def fit(
         .agg(F.log(F.percentile_approx("Price", 0.5, 10000)).alias("__lm"))
         .checkpoint()
     )
-    rows = _base(rows, products, medians, F.lit(mean))
+    # Materialize the training frame once (only the model's columns), so the
+    # backfitting rounds scan it instead of recomputing parse, joins and texts.
+    rows = _base(rows, products, medians, F.lit(mean)).select(*factors, "__y", "__base").checkpoint()
     offset = rows.agg(F.avg(F.col("__y") - F.col("__base"))).first()[0] or 0.0
     effects: dict[str, DataFrame] = {}
 

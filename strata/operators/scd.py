@@ -212,12 +212,25 @@ def integrity_issues(dim: DataFrame, key: str = "Customer_ID") -> DataFrame:
     end = open_end()
     rows = dim.select(key, "valid_from", "valid_to", "is_current")
     nonempty = F.col("valid_to") > F.col("valid_from")
-    # Overlap: ordering non-empty intervals by start, one starts before the
-    # furthest end seen so far.
-    w = Window.partitionBy(key).orderBy("valid_from", "valid_to").rowsBetween(Window.unboundedPreceding, -1)
-    overlap = (
+    # Overlap: two non-empty intervals overlap exactly when they share the
+    # later one's start instant. Each interval is copied into the weekly
+    # buckets it covers (up to the last start of all rows), and within one
+    # (key, week) a row overlaps an earlier-starting one when it starts before
+    # the furthest end seen so far. A window per (key, week) holds only the
+    # versions active that week, however long a customer's history is.
+    width = 7 * 24 * 3600 * 1_000_000
+    last_start = rows.agg(F.max(F.floor(F.unix_micros("valid_from") / F.lit(width))).alias("__hi"))
+    spread = (
         rows.where(nonempty)
-        .withColumn("__prev_end", F.max("valid_to").over(w))
+        .crossJoin(F.broadcast(last_start))
+        .withColumn("__b0", F.floor(F.unix_micros("valid_from") / F.lit(width)))
+        .withColumn("__b1", F.least(F.floor((F.unix_micros("valid_to") - 1) / F.lit(width)), F.col("__hi")))
+        .where(F.col("__b0") <= F.col("__b1"))
+        .withColumn("__week", F.explode(F.sequence(F.col("__b0"), F.col("__b1"))))
+    )
+    w = Window.partitionBy(key, "__week").orderBy("valid_from", "valid_to").rowsBetween(Window.unboundedPreceding, -1)
+    overlap = (
+        spread.withColumn("__prev_end", F.max("valid_to").over(w))
         .groupBy(key)
         .agg(F.max(F.coalesce(F.col("valid_from") < F.col("__prev_end"), F.lit(False))).alias("overlap"))
     )

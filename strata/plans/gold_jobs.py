@@ -25,9 +25,11 @@ SILVER_CLEAN_SQL = SILVER_SQL
 
 
 def silver_clean(spark: SparkSession, source: str) -> DataFrame:
-    """Rebuild silver from all of bronze (the raw feed) into a new table."""
+    """Rebuild the published silver table from all of bronze (the raw feed).
+    The overwrite commits a new version, so readers of the table switch to it
+    in one step; downstream jobs then read it instead of recomputing it."""
     lake = Lakehouse(spark, source)
-    out = ParquetTable(spark, fresh_folder(spark, "silver"))
+    out = lake.table("silver")
     out.overwrite(clean_transactions(lake.raw("txn_raw")))
     return out.read()
 
@@ -137,9 +139,10 @@ FACT_SALES_DAILY_SQL = FACT_SQL
 
 
 def fact_sales_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Aggregate silver to the daily fact and write it partitioned by Sales_Date."""
+    """Aggregate silver to the daily fact and overwrite the published fact
+    table, partitioned by Sales_Date (NULL date included)."""
     lake = Lakehouse(spark, source)
-    out = ParquetTable(spark, fresh_folder(spark, "fact_sales"))
+    out = lake.table("fact_sales")
     write_fact(daily_fact(lake.silver()), out)
     return out.read()
 
@@ -148,9 +151,9 @@ DIM_DATE_CALENDAR_SQL = CALENDAR_SQL
 
 
 def dim_date_calendar(spark: SparkSession, source: str) -> DataFrame:
-    """Calendar over the fact's dated range, written as its own table."""
+    """Calendar over the fact's dated range; overwrites the published calendar."""
     lake = Lakehouse(spark, source)
-    out = ParquetTable(spark, fresh_folder(spark, "dim_date"))
+    out = lake.table("dim_date")
     out.overwrite(date_dimension(lake.fact()).coalesce(1))
     return out.read()
 

@@ -31,26 +31,21 @@ def files_for(table: ParquetTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES
     return max(1, math.ceil(table.size_bytes() / max(1, target_bytes)))
 
 
-def compact(
-    table: ParquetTable,
-    target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
-    per_partition_files: int = 1,
-):
+def compact(table: ParquetTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES):
     """Rewrite the table into fewer files near ``target_bytes``.
 
     Unpartitioned tables are coalesced (no shuffle: each output task reads a
-    run of input splits). Partitioned tables are shuffled by their partition
-    columns plus a small bucket number, so each partition value ends up in at
-    most ``per_partition_files`` files per bucket while a big partition is
-    still split over several tasks."""
+    run of input splits). Partitioned tables are range-partitioned by the
+    partition columns and then a hash of the row: a large partition value is
+    spread over several tasks (files near the target size), small ones share a
+    task (one file each), and no clustering is introduced."""
     snap = table.snapshot()
     n = files_for(table, target_bytes)
     if snap.partition_by:
-        buckets = max(1, per_partition_files)
 
         def transform(df: DataFrame) -> DataFrame:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-            return df.repartition(max(n, 1), *[F.col(p) for p in snap.partition_by], salt)
+            spread = F.xxhash64(*[F.col(c) for c in df.columns])
+            return df.repartitionByRange(n, *[F.col(p) for p in snap.partition_by], spread)
 
         return table.rewrite(transform, operation="compact")
     return table.rewrite(lambda df: df.coalesce(n), operation="compact")

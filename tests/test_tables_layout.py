@@ -140,3 +140,19 @@ def test_batch_plans_run_no_python(spark, sf001):
                 customer_jobs.dim_customer_integrity, customer_jobs.update_feed_validation):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_partitioned_compaction_leaves_few_files_per_date(spark, sf001, scratch_dir):
+    from collections import Counter
+
+    fact = Lakehouse(spark, sf001).fact()
+    t = ParquetTable(spark, scratch_dir)
+    t.overwrite(fact.repartition(12), ["Sales_Date"])  # many small files per date
+    before_rows = bag(t.read())
+    per_date_before = Counter(p.rsplit("/", 2)[-2] for p, _ in t.data_files())
+    compact(t)
+    per_date_after = Counter(p.rsplit("/", 2)[-2] for p, _ in t.data_files())
+    assert bag(t.read()) == before_rows
+    assert set(per_date_after) == set(per_date_before)
+    assert max(per_date_after.values()) <= 2 < max(per_date_before.values())
+    assert t.snapshot().partition_by == ["Sales_Date"]

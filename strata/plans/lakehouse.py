@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators.cleanse import deduplicate, impute_median, keep_positive, parse_timestamps
 from strata.operators.star import FACT_COLUMNS, daily_fact, date_dimension
@@ -113,11 +112,3 @@ class Lakehouse:
 
     def calendar(self) -> DataFrame:
         return self._ensure("dim_date", lambda t: t.overwrite(date_dimension(self.fact())))
-
-
-def lakehouse(spark: SparkSession, source: str) -> Lakehouse:
-    return Lakehouse(spark, source)
-
-
-def dated(df: DataFrame, col: str = "Sales_Date") -> DataFrame:
-    return df.where(F.col(col).isNotNull())

@@ -124,9 +124,19 @@ def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def apply_in_order(dim: DataFrame, updates: DataFrame) -> DataFrame:
     """The dimension after applying ``updates`` one at a time in time order."""
-    ups = updates.where(F.col("Customer_ID").isNotNull())
-    keys = ups.select("Customer_ID").distinct()
     cur = current_rows(dim)
+    # Changes that can never alter a key's state are dropped in the JVM before
+    # the fold: exact repeats, and changes not later than the key's newest
+    # current version (that bound only grows as changes apply).
+    newest = cur.groupBy("Customer_ID").agg(F.max("valid_from").alias("__v0"))
+    ups = (
+        updates.where(F.col("Customer_ID").isNotNull())
+        .dropDuplicates(["Customer_ID", "Customer_Location", "update_ts"])
+        .join(newest, "Customer_ID", "left")
+        .where(F.col("__v0").isNull() | (F.col("update_ts") > F.col("__v0")))
+        .drop("__v0")
+    )
+    keys = ups.select("Customer_ID").distinct()
     touched_cur = cur.join(keys, "Customer_ID", "left_semi")
     # Rows that cannot change: every row of keys without updates, and the
     # closed rows of keys with updates.

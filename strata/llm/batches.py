@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.session import ship_package
 
@@ -14,7 +15,18 @@ from strata.session import ship_package
 PIECE_BYTES = 1 << 20
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+#: Rows of ids and other small columns up to this number are sent to every task.
+SENT_ROWS = 1_000_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for a broadcast join if they are few; more of them are left to a shuffle.
+
+    ``rows`` should be cheap to count, such as a checkpoint or a written table."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package made importable on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

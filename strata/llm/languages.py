@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.batches import map_batches, pieces, text_bytes, texts_of
 from strata.llm.words import LETTER, word_edges
@@ -187,8 +188,8 @@ def label_languages(documents: DataFrame, model: LanguageModel, *keep: str) -> D
             names, share, spans = _spans(batch, model) if model.languages else (["und"] * n, np.zeros(n), pa.array([[]] * n, pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(names, pa.string()), pa.array(share), spans], [*keep, "lang_pred", "score", "spans"])
 
-    kept = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in keep)
-    return map_batches(texts_of(documents, *keep), run, kept + "lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>")
+    added = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>")
+    return map_batches(texts_of(documents, *keep), run, StructType([documents.schema[c] for c in keep] + added.fields))
 
 
 def fold(key: str, folds: int) -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import fresh_folder
+from strata.llm.batches import sent_if_small
+from strata.session import checkpoint_root, fresh_folder
 
 #: Raise it whenever a rule below changes: all blobs are then scanned again.
 RULES_VERSION = 1
@@ -78,10 +79,12 @@ class BlobLedger:
     def scan(self, documents: DataFrame, rules: int = RULES_VERSION) -> DataFrame:
         """Scan what is new in ``documents`` (``doc_id``, ``text``) and return the ledger for these rules."""
         blobs = documents.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
+        checkpoint_root(self.spark)  # sets a checkpoint folder where none is set
         unseen = blobs.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
         if self.exists():
             unseen = unseen.join(self.read().where(F.col("rules") == rules).select("blob"), "blob", "left_anti")
-        new = blobs.join(unseen, [blobs["blob"] == unseen["blob"], blobs["doc_id"].eqNullSafe(unseen["doc_id"])], "left_semi")
+        chosen = sent_if_small(unseen.select(F.col("blob").alias("new_blob"), F.col("doc_id").alias("new_id")).checkpoint())
+        new = blobs.join(chosen, (F.col("blob") == F.col("new_blob")) & F.col("doc_id").eqNullSafe(F.col("new_id")), "left_semi")
         new.select("blob", F.lit(rules).alias("rules"), findings(F.col("text")).alias("findings")).write.mode("append").parquet(self.path)
         return self.read().where(F.col("rules") == rules).drop("rules")
 
@@ -108,6 +111,21 @@ def secret_spans(documents: DataFrame, ledger: BlobLedger) -> DataFrame:
     return rows.select("doc_id", *counts, F.sha2(joined(standard), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"))
 
 
+def redact(documents: DataFrame, ledger: BlobLedger, mark: str = "[secret]") -> DataFrame:
+    """``documents`` with ``mark`` in the place of every secret; overlapping findings become one mark."""
+    blob = F.sha2(F.coalesce("text", F.lit("")), 256)
+    found = ledger.scan(documents).where(F.size("findings") > 0).select(F.col("blob").alias("__blob"), F.col("findings").alias("__findings"))
+    rows = documents.join(sent_if_small(found), blob == F.col("__blob"), "left")
+
+    def step(state: Column, f: Column) -> Column:
+        gap = F.concat(F.substring("text", state["at"] + 1, f["start"] - state["at"]), F.lit(mark))
+        out = F.when(f["start"] >= state["at"], F.concat(state["out"], gap)).otherwise(state["out"])
+        return F.struct(F.greatest(state["at"], f["end"]).alias("at"), out.alias("out"))
+
+    cut = F.aggregate("__findings", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
+    return rows.withColumn("text", F.when(F.col("__findings").isNull(), F.col("text")).otherwise(cut)).select(*documents.columns)
+
+
 def scan_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Secrets in every document with a ledger of its own for this run."""
     return secret_spans(documents, BlobLedger(spark, fresh_folder(spark, "secret-ledger")))

@@ -42,8 +42,10 @@ def strip_outer_space(c: Column | str) -> Column:
 
 
 def fold(c: Column | str) -> Column:
-    """Comparison key of a location text: outer space removed, case folded."""
-    return F.lower(strip_outer_space(c))
+    """Comparison key of a location text: outer space removed, case folded.
+
+    Letters with two lower-case forms (long s, final sigma, sharp s) are brought to one."""
+    return F.replace(F.translate(F.lower(strip_outer_space(c)), "ſς", "sσ"), F.lit("ß"), F.lit("ss"))
 
 
 def canonical_location(
@@ -57,12 +59,3 @@ def canonical_location(
         pairs += [F.lit(name.lower()), F.lit(name)]
     lookup = F.create_map(*pairs)
     return F.coalesce(F.try_element_at(lookup, fold(c)), F.lit(default))
-
-
-def remap(c: Column | str, mapping: dict, default) -> Column:
-    """Replace values by an exact mapping; unmatched values and NULL take ``default``."""
-    col = F.col(c) if isinstance(c, str) else c
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(col == F.lit(k), F.lit(v)) if expr is None else expr.when(col == F.lit(k), F.lit(v))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

@@ -27,19 +27,28 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A sign before a year, which the parser would take for a year of five digits or more, or before Christ.
+_SIGNED_YEAR = r"\+|^\s*-|/-|--"
+
+
+def _unsigned(text: Column) -> Column:
+    """The text, or NULL if its year has a sign: the layouts have four-digit years."""
+    return F.when(~text.rlike(_SIGNED_YEAR), text)
+
+
 def parse_timestamp(text: Column | str, layouts: Sequence[str] = FEED_LAYOUTS) -> Column:
     """Timestamp from text by the first matching layout; NULL when none matches.
 
     Month names match in any case. The text is read in the session time zone,
     which the jobs pin to UTC.
     """
-    t = _as_col(text)
+    t = _unsigned(_as_col(text))
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in layouts])
 
 
 def matched_layout(text: Column | str, layouts: Sequence[str] = FEED_LAYOUTS) -> Column:
     """Index of the first layout that parses the text, NULL when none does."""
-    t = _as_col(text)
+    t = _unsigned(_as_col(text))
     expr = None
     for i, fmt in enumerate(layouts):
         cond = F.try_to_timestamp(t, F.lit(fmt)).isNotNull()

@@ -35,11 +35,6 @@ def parse_timestamps(df: DataFrame, col: str = "Timestamp", layouts: Sequence[st
     return df.withColumn(col, parse_timestamp(col, layouts))
 
 
-def with_layout(df: DataFrame, col: str = "Timestamp", layouts: Sequence[str] = FEED_LAYOUTS) -> DataFrame:
-    """Add ``layout``: the index of the layout the text matched, NULL if none."""
-    return df.withColumn("layout", matched_layout(col, layouts))
-
-
 def keep_positive(df: DataFrame, col: str = "Quantity") -> DataFrame:
     """Keep rows whose column is > 0; NULL, zero and negative rows are dropped."""
     return df.where(F.col(col) > 0)

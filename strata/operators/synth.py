@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.draws import uniform
@@ -27,6 +27,12 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def with_copy_number(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``__copy``, which numbers rows with the same key, so that repeated rows are drawn independently."""
+    order = Window.partitionBy(*key).orderBy(F.xxhash64(*df.columns))
+    return df.withColumn("__copy", F.row_number().over(order))
+
+
 def pick_layout(seed: int, key: Sequence[str], shares: Sequence[float] = LAYOUT_SHARES) -> Column:
     """Layout index drawn with the given shares (one uniform draw per row)."""
     u = uniform(seed, "layout", *key)
@@ -48,22 +54,22 @@ def mix_formats(
     layout_col: str = "layout",
 ) -> DataFrame:
     """Render a timestamp column as text in a seeded mix of the feed layouts."""
-    layout = pick_layout(seed, _keys(key), shares)
-    return df.withColumn(layout_col, layout).withColumn(
+    layout = pick_layout(seed, [*_keys(key), "__copy"], shares)
+    return with_copy_number(df, _keys(key)).withColumn(layout_col, layout).withColumn(
         out, F.when(F.col(col).isNotNull(), render_layout(col, F.col(layout_col), FEED_LAYOUTS))
-    )
+    ).drop("__copy")
 
 
 def inject_negatives(df: DataFrame, col: str, key: str | Sequence[str], rate: float = 0.05, seed: int = 42, out: str | None = None) -> DataFrame:
     """Negate a seeded share of a column's values."""
-    u = uniform(seed, "negate", *_keys(key))
-    return df.withColumn(out or col, F.when(u < F.lit(rate), -F.col(col)).otherwise(F.col(col)))
+    u = uniform(seed, "negate", *_keys(key), "__copy")
+    return with_copy_number(df, _keys(key)).withColumn(out or col, F.when(u < F.lit(rate), -F.col(col)).otherwise(F.col(col))).drop("__copy")
 
 
 def inject_nulls(df: DataFrame, col: str, key: str | Sequence[str], rate: float = 0.05, seed: int = 42, out: str | None = None) -> DataFrame:
     """Blank a seeded share of a column's values."""
-    u = uniform(seed, "blank", *_keys(key))
-    return df.withColumn(out or col, F.when(u >= F.lit(rate), F.col(col)))
+    u = uniform(seed, "blank", *_keys(key), "__copy")
+    return with_copy_number(df, _keys(key)).withColumn(out or col, F.when(u >= F.lit(rate), F.col(col))).drop("__copy")
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int = 42, key: Sequence[str] | None = None) -> DataFrame:
@@ -73,7 +79,7 @@ def sample_rows(df: DataFrame, fraction: float, seed: int = 42, key: Sequence[st
     seed, input and partitioning)."""
     if key is None:
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return df.where(uniform(seed, "sample", *key) < F.lit(fraction))
+    return with_copy_number(df, key).where(uniform(seed, "sample", *key, "__copy") < F.lit(fraction)).drop("__copy")
 
 
 def generate_transactions(

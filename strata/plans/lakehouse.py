@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.cleanse import deduplicate, impute_median, keep_positive, parse_timestamps
 from strata.operators.star import FACT_COLUMNS, daily_fact, date_dimension
@@ -62,21 +63,17 @@ def write_fact(
     )
 
 
+#: Raise it whenever the rules behind the derived tables change: kept tables are then built anew.
+RULES_VERSION = 2
+
+
 def source_signature(spark: SparkSession, folder: str, names=("txn_raw",)) -> str:
-    """Identity of a source version: paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    """Identity of a source version: path, size and modification time of every file, and the rules applied to them."""
+    parts = [str(RULES_VERSION)]
     for name in names:
-        p = jvm.org.apache.hadoop.fs.Path(source_path(folder, name))
-        fs = p.getFileSystem(conf)
-        st = fs.getFileStatus(p)
-        q = fs.makeQualified(p).toString()
-        if st.isDirectory():
-            summary = fs.getContentSummary(p)
-            parts.append(f"{q}:{summary.getLength()}:{summary.getFileCount()}:{st.getModificationTime()}")
-        else:
-            parts.append(f"{q}:{st.getLen()}:{st.getModificationTime()}")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path(folder, name))
+        each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        parts.append(f"{name}:{files.agg(F.sum(each), F.count('*')).first()}:{source_path(folder, name)}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

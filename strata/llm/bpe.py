@@ -148,6 +148,8 @@ class WordEndBpe:
 
     def _piece(self, piece: str) -> bytes:
         """Ids (little-endian 32-bit) of a text without white space."""
+        if not piece:
+            return b""
         if max(piece) < _LATIN_END:
             words = ["".join([self.symbols[b] for b in w.encode()]) for w in self.split.findall(unicodedata.normalize("NFC", piece).lower())]
         else:

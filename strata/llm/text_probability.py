@@ -248,7 +248,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def _common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (ascending) and counts of the most frequent words, ``COMMON_WORDS`` at most."""
     size = F.floor(F.log2("count")).cast("int").alias("size")
-    kept, least = 0, 64
+    kept, least = 0, 62
     for row in sorted(counts.groupBy(size).agg(F.count("*").alias("words")).collect(), reverse=True):  # 64 rows at most
         kept += row["words"]
         if kept > COMMON_WORDS:

@@ -117,17 +117,19 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic rows among the labelled ones. Without a toxic example every score is 0."""
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     total, positive = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    nothing = ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), 1.0, -30.0)
     if not positive:
-        return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), 1.0, -30.0)
+        return nothing
     prior = min(max(positive / total, 1e-3), 0.9)
     samples = _chosen(known.where("toxic = 1"), EXAMPLES).unionByName(_chosen(known.where("toxic = 0"), LABELLED))
     labelled = _word_sets(documents, samples)
     others = documents.select("doc_id").join(known, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("int").alias("toxic"))
     unlabelled = [w for _, w in _word_sets(documents, _chosen(others, UNLABELLED))]
     toxic, clean = ([w for t, w in labelled if t == label] for label in (1, 0))
-    share = positive / total
-    keep = clean[: int(len(toxic) * (1 - share) / share) + 1]
-    texts = unlabelled + toxic[: int(len(keep) * share / (1 - share)) + 1] + keep
+    if not toxic:
+        return nothing
+    keep = clean[: int(len(toxic) * (1 - prior) / prior) + 1]
+    texts = unlabelled + toxic[: int(len(keep) * prior / (1 - prior)) + 1] + keep
     words, there = np.unique(np.concatenate(toxic), return_counts=True)
     words, there = words[there >= min(LEAST_EXAMPLES, len(toxic))], there[there >= min(LEAST_EXAMPLES, len(toxic))]
     everywhere, counts = np.unique(np.concatenate(texts), return_counts=True)

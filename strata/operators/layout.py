@@ -109,14 +109,15 @@ def zorder(
 
     Range partitioning by (partition columns, Z-value) gives each task a
     contiguous Z range within a partition value; sorting inside the task makes
-    Parquet row-group statistics tight as well."""
+    Parquet row-group statistics tight as well. Rows of one Z-value are ordered by
+    the columns and a hash of the row, so that a frequent value can be split."""
     snap = table.snapshot()
     n = files or files_for(table, target_bytes)
     parts = list(snap.partition_by)
 
     def transform(df: DataFrame) -> DataFrame:
-        z = zorder_frame(df, cols)
-        keys = [*parts, "__z"]
-        return z.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("__z")
+        z = zorder_frame(df, cols).withColumn("__row", F.xxhash64(*df.columns))
+        keys = [*parts, "__z", *cols]
+        return z.repartitionByRange(n, *keys, "__row").sortWithinPartitions(*keys).drop("__z", "__row")
 
     return table.rewrite(transform, max_records_per_file=max_records_per_file, operation="zorder")

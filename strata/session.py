@@ -25,9 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system (HDFS, S3, ABFS ...) so that
-    lineage cuts and written tables survive lost executors. Only when the
-    setting is absent (local runs) a folder is made and registered as the
-    session's checkpoint directory.
+    lineage cuts and written tables survive lost executors; without the setting
+    a cluster session is refused. In a local session a folder is made and
+    registered as the session's checkpoint directory.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -35,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not sc._jsc.isLocal():
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoint-"))
         root = sc._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")

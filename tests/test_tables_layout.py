@@ -156,3 +156,15 @@ def test_partitioned_compaction_leaves_few_files_per_date(spark, sf001, scratch_
     assert set(per_date_after) == set(per_date_before)
     assert max(per_date_after.values()) <= 2 < max(per_date_before.values())
     assert t.snapshot().partition_by == ["Sales_Date"]
+
+
+def test_zorder_splits_a_dominant_pair(spark, scratch_dir):
+    pair = F.when(F.col("id") % 10 < 8, 7)
+    rows = spark.range(20_000).select(
+        F.coalesce(pair, F.col("id") % 100).alias("Customer_ID"), F.coalesce(pair, F.col("id") % 37).alias("Product_ID"), "id"
+    )
+    table = ParquetTable(spark, f"{scratch_dir}/dominant")
+    table.overwrite(rows)
+    zorder(table, ("Customer_ID", "Product_ID"), files=8)
+    sizes = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) == 8 and max(sizes) < 5_000

@@ -31,7 +31,7 @@ def word_codes(text: Column) -> Column:
 def with_fingerprint(rows: DataFrame, text: str, name: str, run: int = RUN, limit: int = ANCHORS) -> DataFrame:
     """Add the fingerprint of column ``text``: anchor hashes in text order.
 
-    A text of fewer than ``run`` words has its single words as anchors. Each step is a
+    A text in which no run is an anchor has its single words as anchors. Each step is a
     column of its own, so that Spark computes it once for a row."""
     codes, hashes, cut = (F.col(f"__{c}") for c in ("codes", "hashes", "cut"))
     last = F.size(codes) - run
@@ -40,8 +40,9 @@ def with_fingerprint(rows: DataFrame, text: str, name: str, run: int = RUN, limi
         return F.least(F.get(codes, i), F.get(codes, i + (run - 1))) <= F.least(*[F.get(codes, i + j) for j in range(1, run - 1)])
 
     starts = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), edge)
-    runs = F.array_distinct(F.when(last >= 0, F.transform(starts, lambda i: F.xxhash64(*[F.get(codes, i + j) for j in range(run)]))).otherwise(codes))
+    runs = F.when(last >= 0, F.transform(starts, lambda i: F.xxhash64(*[F.get(codes, i + j) for j in range(run)])))
     rows = rows.withColumn("__codes", word_codes(F.col(text))).withColumn("__hashes", runs)
+    rows = rows.withColumn("__hashes", F.array_distinct(F.when(F.size(hashes) > 0, hashes).otherwise(codes)))
     rows = rows.withColumn("__cut", F.when(F.size(hashes) > limit, F.element_at(F.array_sort(hashes), limit)))
     return rows.withColumn(name, F.when(cut.isNull(), hashes).otherwise(F.filter(hashes, lambda h: h <= cut))).drop("__codes", "__hashes", "__cut")
 

@@ -3,9 +3,9 @@
 A run of five words is an anchor if the word with the least hash is its first or last one.
 Whether a run is chosen depends on its own words alone, so a passage keeps its anchors
 wherever it stands, and an edit changes only the anchors that touch it. A fingerprint holds
-the 128 anchors with the least hashes, in text order, which bounds its size for any text;
-likeness is estimated from the anchors that two fingerprints share. All of it runs as
-DataFrame expressions.
+all anchors of a text in text order, so that its size grows with the text and a passage is
+found in a text of any length; likeness is the share of distinct anchors that two
+fingerprints have in common. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.layout import bucketed
 
-#: Words in a run, and anchors in a fingerprint.
+#: Words in a run.
 RUN = 5
-ANCHORS = 128
 #: Ideographs and syllables of scripts without spaces count as words of their own.
 _UNSPACED = r"([\x{2E80}-\x{D7FF}])"
 
@@ -28,12 +27,12 @@ def word_codes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(spaced, r"\s+"), ""), lambda w: F.xxhash64(w))
 
 
-def with_fingerprint(rows: DataFrame, text: str, name: str, run: int = RUN, limit: int = ANCHORS) -> DataFrame:
-    """Add the fingerprint of column ``text``: anchor hashes in text order.
+def with_fingerprint(rows: DataFrame, text: str, name: str, run: int = RUN) -> DataFrame:
+    """Add the fingerprint of column ``text``: the hashes of all anchors in text order.
 
     A text in which no run is an anchor has its single words as anchors. Each step is a
     column of its own, so that Spark computes it once for a row."""
-    codes, hashes, cut = (F.col(f"__{c}") for c in ("codes", "hashes", "cut"))
+    codes, hashes = F.col("__codes"), F.col("__hashes")
     last = F.size(codes) - run
 
     def edge(i: Column) -> Column:
@@ -42,22 +41,15 @@ def with_fingerprint(rows: DataFrame, text: str, name: str, run: int = RUN, limi
     starts = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), edge)
     runs = F.when(last >= 0, F.transform(starts, lambda i: F.xxhash64(*[F.get(codes, i + j) for j in range(run)])))
     rows = rows.withColumn("__codes", word_codes(F.col(text))).withColumn("__hashes", runs)
-    rows = rows.withColumn("__hashes", F.array_distinct(F.when(F.size(hashes) > 0, hashes).otherwise(codes)))
-    rows = rows.withColumn("__cut", F.when(F.size(hashes) > limit, F.element_at(F.array_sort(hashes), limit)))
-    return rows.withColumn(name, F.when(cut.isNull(), hashes).otherwise(F.filter(hashes, lambda h: h <= cut))).drop("__codes", "__hashes", "__cut")
-
-
-def with_likeness(rows: DataFrame, a: str, b: str, name: str, limit: int = ANCHORS) -> DataFrame:
-    """Add the estimated share of common anchors (0 to 1) of the texts behind two fingerprints.
-
-    Full fingerprints are compared up to the lower of their greatest hashes, below which
-    both are complete. Two texts without words are alike (1)."""
-    top, reach = F.lit((1 << 63) - 1), F.col("__reach")
-    rows = rows.withColumn("__reach", F.least(*[F.when(F.size(x) == limit, F.array_max(x)).otherwise(top) for x in (a, b)]))
-    common = F.size(F.filter(F.array_intersect(a, b), lambda h: h <= reach))
-    either = F.size(F.filter(F.array_union(a, b), lambda h: h <= reach))
-    rows = rows.withColumns({"__common": common, "__either": either})
-    return rows.withColumn(name, F.when(F.col("__either") == 0, F.lit(1.0)).otherwise(F.col("__common") / F.col("__either"))).drop("__reach", "__common", "__either")
+    return rows.withColumn(name, F.when(F.size(hashes) > 0, hashes).otherwise(codes)).drop("__codes", "__hashes")
+
+
+def with_likeness(rows: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """Add the share of common anchors (0 to 1) among the distinct anchors of two fingerprints.
+
+    Two texts without words are alike (1)."""
+    rows = rows.withColumns({"__common": F.size(F.array_intersect(a, b)), "__either": F.size(F.array_union(a, b))})
+    return rows.withColumn(name, F.when(F.col("__either") == 0, F.lit(1.0)).otherwise(F.col("__common") / F.col("__either"))).drop("__common", "__either")
 
 
 def written(fingerprint: Column) -> Column:

@@ -1,11 +1,16 @@
 """Score texts by how probable a language model finds them, learned from the texts themselves.
 
 The model predicts a text bit by bit. For each bit, several predictors look up how often
-the bit was 1 after the same context: the last 2 to 5 bytes, or the word so far. Contexts
-are hashed into tables of fixed size. The predictions are combined in the logistic domain
-with weights that a gate selects by how well the word so far is known, and a last table corrects the result where it was wrong before. Weights and corrections are learned
-online, one batch after another, with the batch itself taken out of the counts. After that
-the model stands still, so that a text has the same score wherever and whenever it is scored.
+the bit was 1 after the same context: the last 2 to 5 bytes, or the word so far. Every
+context has counts of its own, in a table that grows with the texts. The predictions are
+combined in the logistic domain with weights that a gate selects by how well the word so far
+is known, and a last table corrects the result where it was wrong before. Weights and
+corrections are learned from all documents in a few rounds over that table, each occurrence
+taken out of the counts that predict it. After that the model stands still, so that a text
+has the same score wherever and whenever it is scored.
+
+What a byte costs depends on its contexts alone. So each distinct byte in its contexts (a
+case) is counted, learned from and priced once, however often it occurs.
 
 Texts are read as words: runs of characters other than ASCII white space, A to Z as a to z,
 with one end after the last word. Beside the model's score stands that of a plain word-count
@@ -14,30 +19,29 @@ model with add-one smoothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import map_batches, pieces, texts_of
-from strata.llm.count_tables import COUNTS_SCHEMA, counts_of_task, summed_counts
+from strata.llm.batches import map_batches, pieces, sent_if_small, texts_of
 from strata.llm.languages import fold
 from strata.llm.words import hashes_between, mixed, word_hashes
 from strata.session import fresh_folder
 
-#: Contexts: that many bytes before, or the word so far (0); and the bits of the number of hashed slots of each.
-CONTEXTS = {2: 18, 3: 20, 4: 20, 5: 20, 0: 22}
-_FIRST_SLOT = dict(zip(CONTEXTS, np.cumsum([0, *(1 << b for b in CONTEXTS.values())]).tolist()))
-SLOTS = sum(1 << b for b in CONTEXTS.values())
+#: Contexts: that many bytes before, or the word so far (0).
+CONTEXTS = (2, 3, 4, 5, 0)
 #: Classes of how often the word so far was seen, each four times the one before.
 GATES = 8
-#: Documents from which weights and corrections are learned (the counts cover all documents).
-TUNING_DOCUMENTS = 600
+#: Rounds in which the weights are learned.
+ROUNDS = 6
 #: Words with the greatest counts that every task holds; the others are joined.
 COMMON_WORDS = 1 << 20
+#: Slots (as a power of 2) for the costs of the most frequent cases that every task holds; the others are joined.
+COST_BITS = 22
 #: The end of a text among the word hashes.
 _END = 0
 _COUNT_BYTES = 2 << 20
@@ -78,45 +82,152 @@ class Streams:
         words = np.where(opens < at, hashes_between(data, opens, np.maximum(at - 1, opens)), np.uint64(0))
         return Streams(wide[at] & np.uint64((1 << 8 * _WIDTH) - 1), words, lengths)
 
-    def take(self, at: np.ndarray) -> Streams:
-        return Streams(self.windows[at], self.words[at], np.array([len(at)]))
-
     def keys(self) -> np.ndarray:
         """A hash of all that the cost of a byte depends on."""
-        return mixed(self.windows ^ self.words)
+        return case_keys(self.windows, self.words)
+
+
+def case_keys(windows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(windows ^ words)
+
+
+class _Tally:
+    """Counts of cases. Those seen again soon are added up in a table of fixed size; what has to leave it is returned."""
+
+    def __init__(self, bits: int = 21):
+        self.shift = np.uint64(64 - bits)
+        self.keys, self.windows, self.words = (np.zeros(1 << bits, dtype=np.uint64) for _ in range(3))
+        self.counts = np.zeros((2, 1 << bits), dtype=np.int64)  # learned from, and all
+
+    def _rows(self, *columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["window", "word", "count", "seen"])
+
+    def add(self, streams: Streams, learned: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys = streams.keys()
+        slots = (keys >> self.shift).astype(np.int64)
+        known = self.keys[slots] == keys
+        np.add.at(self.counts[0], slots[known], learned[known])
+        np.add.at(self.counts[1], slots[known], 1)
+        new = np.flatnonzero(~known)
+        if len(new):
+            distinct, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            counts = np.stack([np.bincount(which, learned[new]), np.bincount(which)]).astype(np.int64)
+            slots, first = (distinct >> self.shift).astype(np.int64), new[first]
+            last = np.append(slots[1:] != slots[:-1], True)
+            yield self._rows(streams.windows[first[~last]], streams.words[first[~last]], *counts[:, ~last])
+            at = slots[last]
+            yield self._held(at[self.counts[1][at] > 0])
+            self.keys[at], self.windows[at], self.words[at] = distinct[last], streams.windows[first[last]], streams.words[first[last]]
+            self.counts[:, at] = counts[:, last]
+
+    def _held(self, at: np.ndarray) -> pa.RecordBatch:
+        return self._rows(self.windows[at], self.words[at], *self.counts[:, at])
+
+    def rest(self) -> pa.RecordBatch:
+        return self._held(np.flatnonzero(self.counts[1]))
+
+
+def path_counts(context: np.ndarray, byte: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """For each row, how often its context was followed by a byte with the same first 0 to 8 bits."""
+    order = np.lexsort((byte, context))
+    context, byte, count = context[order], byte[order], count[order]
+    out = np.empty((len(order), 9), dtype=np.uint32)
+    for bits in range(9 if len(order) else 0):
+        path = byte >> (8 - bits)
+        starts = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (path[1:] != path[:-1])))
+        sums = np.minimum(np.add.reduceat(count, starts), 2**32 - 1)
+        out[order, bits] = np.repeat(sums, np.diff(np.append(starts, len(order))))
+    return out
+
+
+def _packed(counts: np.ndarray) -> pa.Array:
+    """Rows of counts as a binary column."""
+    offsets = np.arange(len(counts) + 1, dtype=np.int32) * (counts[:1].nbytes if len(counts) else 0)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(counts))])
+
+
+def _unpacked(column: pa.Array, contexts: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, contexts, 9)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of batches sorted by ``key``, cut only where the key changes."""
+    held: list[pa.RecordBatch] = []
+
+    def joined() -> Iterator[pa.RecordBatch]:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(key).to_numpy()
+        start = int(np.searchsorted(values, values[-1]))
+        if start:
+            held.append(batch.slice(0, start))
+        if held and (start or held[-1].column(key)[-1].as_py() != values[0]):
+            yield from joined()
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield from joined()
+
+
+def _with_path_counts(cases: DataFrame, context: Column, name: str) -> DataFrame:
+    """Add the counts of one context, which are made once for each context and byte and then joined."""
+    cases = cases.withColumns({"context": context, "byte": F.col("window").bitwiseAND(F.lit(255))})
+    pairs = cases.groupBy("context", "byte").agg(F.sum("count").alias("count"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, "context"):
+            counts = path_counts(*(batch.column(c).to_numpy() for c in ("context", "byte", "count")))
+            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("byte"), _packed(counts)], ["context", "byte", name])
+
+    path = fresh_folder(cases.sparkSession, "context-counts")
+    map_batches(pairs.repartition("context").sortWithinPartitions("context"), run, f"context long, byte long, {name} binary").write.parquet(path)
+    return cases.join(sent_if_small(cases.sparkSession.read.parquet(path)), ["context", "byte"]).drop("context", "byte")
+
 
-    def bit(self, bit: int) -> np.ndarray:
-        return ((self.windows >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
+def count_cases(documents: DataFrame, learned: Column) -> DataFrame:
+    """Every distinct byte in its contexts, with the counts of these contexts in the documents that are ``learned``.
 
-    def slots(self, context: int, bit: int) -> np.ndarray:
-        """Slot of a bit (0 is the highest) of each byte in a context."""
-        before = (self.windows >> np.uint64(8)) & np.uint64((1 << 8 * context) - 1) if context else self.words
-        path = (self.windows & np.uint64(255) | np.uint64(256)) >> np.uint64(8 - bit)  # the bits before it, behind a 1
-        hashed = (before * np.uint64(0xD6E8FEB86659FD93) + path) * np.uint64(0x9E3779B97F4A7C15)
-        return (hashed >> np.uint64(64 - CONTEXTS[context])).astype(np.int64) + _FIRST_SLOT[context]
+    Returns ``key``, ``byte``, ``count`` (occurrences in learned documents), ``seen`` (in
+    all) and ``counts``, the counts of :func:`path_counts` for each of ``CONTEXTS``."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _Tally()
+        for batch in pieces(batches):
+            streams = Streams.of(batch.column("text").to_pylist())
+            yield from counts.add(streams, np.repeat(batch.column("learned").to_numpy(zero_copy_only=False).astype(np.int64), streams.lengths))
+        yield counts.rest()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, "three"):
+            window, often = batch.column("window").to_numpy(), batch.column("count").to_numpy()
+            near = [path_counts((window >> 8) & ((1 << 8 * size) - 1), window & 255, often) for size in (3, 4, 5)]
+            two, word = (_unpacked(batch.column(c), 1)[:, 0] for c in ("two", "so_far"))
+            keys = case_keys(window.view(np.uint64), batch.column("word").to_numpy().view(np.uint64))
+            columns = [pa.array(keys.view(np.int64)), pa.array(window & 255), batch.column("count"), batch.column("seen"), _packed(np.stack([two, *near, word], axis=1))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "byte", "count", "seen", "counts"])
+
+    def before(size: int) -> Column:
+        return F.shiftright("window", 8).bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+    spark = documents.sparkSession
+    found = map_batches(texts_of(documents.withColumn("learned", learned), "learned"), tally, "window long, word long, count long, seen long")
+    path = fresh_folder(spark, "byte-cases")
+    found.groupBy("window", "word").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")).write.parquet(path)
+    cases = _with_path_counts(_with_path_counts(spark.read.parquet(path), F.col("word"), "so_far"), before(2), "two")
+    cases = cases.withColumn("three", before(3)).repartition("three").sortWithinPartitions("three")
+    return map_batches(cases, count, "key long, byte long, count long, seen long, counts binary")
 
 
 @dataclass
 class MixingModel:
-    """Counts of zeros and ones by slot; weights by gate; corrections by gate and probability."""
+    """Weights by gate; corrections by gate and probability."""
 
-    counts: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * GATES, len(CONTEXTS)), 0.35))
     corrections: np.ndarray = field(default_factory=lambda: np.tile(np.linspace(-8, 8, 33), (8 * GATES, 1)))
 
-    def inputs(self, streams: Streams, bit: int, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds of a 1 by each predictor, and the gate. ``own`` is taken off the count of what the bit was."""
-        inputs, was = np.empty((len(streams.windows), len(CONTEXTS))), streams.bit(bit)
-        for i, context in enumerate(CONTEXTS):
-            slots = streams.slots(context, bit)
-            zeros, ones = self.counts[0][slots].astype(np.float64), self.counts[1][slots].astype(np.float64)
-            if own:
-                zeros, ones = np.maximum(zeros - own * (1 - was), 0), np.maximum(ones - own * was, 0)
-            total = zeros + ones
-            inputs[:, i] = np.log((ones + 0.05) / (zeros + 0.05)) * (total / (total + 0.2))
-        seen = np.minimum(np.log2(total + 1).astype(np.int64) // 2 + (total > 0), GATES - 1)  # of the word so far
-        return inputs, seen * 8 + bit
-
     def mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.clip(np.einsum("ij,ij->i", inputs, self.weights[gate]), -7.99, 7.99)
 
@@ -127,110 +238,102 @@ class MixingModel:
         part = place - low
         return (odds + self.corrections[gate, low] * (1 - part) + self.corrections[gate, low + 1] * part) / 2
 
-    def tune(self, streams: Streams, batch: int = 4096, rate: float = 0.02) -> None:
-        """Learn weights and corrections online from texts that are part of the counts.
-
-        The bytes come in mixed order, so that the last texts do not count for more."""
-        order = np.random.default_rng(5).permutation(len(streams.windows))
-        for first in range(0, len(order), batch):
-            part = streams.take(order[first : first + batch])
-            for bit in range(8):
-                inputs, gate = self.inputs(part, bit, own=1)
-                odds, was = self.mixed(inputs, gate), part.bit(bit)
-                often = np.bincount(gate, minlength=len(self.weights)) + 1.0
-                error = (was - 1 / (1 + np.exp(-odds)))[:, None] * inputs
-                step = np.stack([np.bincount(gate, e, len(self.weights)) for e in error.T], axis=1)
-                wrong = was - 1 / (1 + np.exp(-self.corrected(odds, gate)))
-                place = np.rint((odds + 8) * 2).astype(np.int64) + gate * self.corrections.shape[1]
-                seen = np.bincount(place, minlength=self.corrections.size) + 4.0
-                self.corrections += (np.bincount(place, wrong, self.corrections.size) / seen).reshape(self.corrections.shape)
-                self.weights += rate / (1 + first / batch / 100) * step / np.sqrt(often)[:, None]
-
-    def costs(self, streams: Streams) -> np.ndarray:
+    def costs(self, byte: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each byte."""
-        total = np.zeros(len(streams.windows))
-        for bit in range(8):
-            inputs, gate = self.inputs(streams, bit)
-            odds = self.corrected(self.mixed(inputs, gate), gate)
-            total -= np.logaddexp(0, np.where(streams.bit(bit) == 1, -odds, odds))
+        total = np.zeros(len(byte))
+        for was, inputs, gate in bits_of(byte, counts):
+            total -= np.logaddexp(0, -was * self.corrected(self.mixed(inputs, gate), gate))
         return total
 
 
-class _Remembered:
-    """Costs of bytes seen before after the same contexts, in a table of fixed size."""
+def bits_of(byte: np.ndarray, counts: np.ndarray, own: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bit of the bytes: what it was (1 or -1), the log-odds of a 1 by each predictor, and the gate.
 
-    def __init__(self, model: MixingModel, bits: int = 21):
-        self.model, self.shift = model, np.uint64(64 - bits)
-        self.keys, self.values = np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits)
+    ``own`` is taken off the count of what the bit was."""
+    counts = np.maximum(counts.astype(np.float64) - own, 0)
+    for bit in range(8):
+        was = ((byte >> (7 - bit)) & 1) * 2 - 1
+        total, same = counts[:, :, bit], counts[:, :, bit + 1]
+        inputs = np.log((same + 0.05) / (total - same + 0.05)) * (total / (total + 0.2)) * was[:, None]
+        word = total[:, -1]
+        yield was, inputs, np.minimum(np.log2(word + 1).astype(np.int64) // 2 + (word > 0), GATES - 1) * 8 + bit
 
-    def costs(self, streams: Streams) -> np.ndarray:
-        keys = streams.keys()
-        slots = keys >> self.shift
-        out = self.values[slots]
-        new = np.flatnonzero(self.keys[slots] != keys)
-        if len(new):
-            distinct, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
-            values = self.model.costs(streams.take(new[first]))
-            out[new] = values[which]
-            slots = distinct >> self.shift  # of several keys for a slot, the last one stays
-            last = np.append(slots[1:] != slots[:-1], True)
-            self.keys[slots[last]], self.values[slots[last]] = distinct[last], values[last]
-        return out
 
+def _summed(cases: DataFrame, function: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
+    """Sum over all learned cases of what ``function(sums, byte, count, counts)`` adds to ``sums``, an array of ``shape``."""
 
-class _Tally:
-    """Counts of bits by slot. Bytes seen again after the same contexts are first counted in a table of fixed size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            function(sums, batch.column("byte").to_numpy(), batch.column("count").to_numpy(), _unpacked(batch.column("counts"), len(CONTEXTS)))
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums.ravel()[at])], ["place", "value"])
+
+    found = map_batches(cases.where("count > 0").select("byte", "count", "counts"), run, "place long, value double")
+    total = found.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(int(np.prod(shape)))
+    sums[total["place"].to_numpy()] = total["value"].to_numpy()
+    return sums.reshape(shape)
+
+
+def slopes(cases: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """By gate: the cost of all learned bits with these weights, its first and its second derivatives."""
+    n = len(CONTEXTS)
+
+    def add(sums: np.ndarray, byte: np.ndarray, count: np.ndarray, counts: np.ndarray) -> None:
+        for was, inputs, gate in bits_of(byte, counts, own=1):
+            for g in np.unique(gate):
+                at = gate == g
+                x, often = inputs[at] * was[at, None], count[at]
+                odds = x @ weights[g]
+                wrong = np.exp(-np.logaddexp(0, odds))
+                sums[g, 0] += often @ np.logaddexp(0, -odds)
+                sums[g, 1 : n + 1] -= (often * wrong) @ x
+                sums[g, n + 1 :] += (x.T @ (x * (often * wrong * (1 - wrong))[:, None])).ravel()
+
+    return _summed(cases, add, (8 * GATES, 1 + n + n * n))
+
+
+def outcomes(cases: DataFrame, model: MixingModel) -> np.ndarray:
+    """Zeros and ones among all learned bits, by gate and mixed probability."""
+
+    def add(sums: np.ndarray, byte: np.ndarray, count: np.ndarray, counts: np.ndarray) -> None:
+        for was, inputs, gate in bits_of(byte, counts, own=1):
+            place = np.rint((model.mixed(inputs, gate) + 8) * 2).astype(np.int64)
+            np.add.at(sums, ((was + 1) // 2, gate, place), count)
+
+    return _summed(cases, add, (2, *model.corrections.shape))
+
+
+def train(cases: DataFrame) -> MixingModel:
+    """Learn weights by Newton's method, then corrections, from all learned cases."""
+    model, n = MixingModel(), len(CONTEXTS)
+    start, trial, step = model.weights.copy(), model.weights.copy(), np.zeros_like(model.weights)
+    least = np.full(len(start), np.inf)
+    for _ in range(ROUNDS):
+        sums, off = slopes(cases, trial), trial - start  # being far from the start costs a little, which settles rare gates
+        cost = sums[:, 0] + (off**2).sum(axis=1) / 2
+        better = cost <= least
+        least[better], model.weights[better] = cost[better], trial[better]
+        second = sums[:, n + 1 :].reshape(-1, n, n) + np.eye(n)
+        newton = -np.linalg.solve(second, (sums[:, 1 : n + 1] + off)[:, :, None])[:, :, 0]
+        step = np.where(better[:, None], newton, step / 2)
+        trial = model.weights + step
+    zeros, ones = outcomes(cases, model)
+    expected = 1 / (1 + np.exp(-model.corrections))
+    model.corrections = np.clip(np.log((ones + 4 * expected) / (zeros + 4 * (1 - expected))), -12, 12)
+    return model
 
-    def __init__(self, bits: int = 21):
-        self.shift, self.table = np.uint64(64 - bits), np.zeros(2 * SLOTS, dtype=np.uint32)
-        self.keys, self.waiting = np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits, dtype=np.uint32)
-        self.held = Streams(np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits, dtype=np.uint64), np.zeros(0))
 
-    def add(self, streams: Streams) -> None:
-        keys = streams.keys()
-        slots = (keys >> self.shift).astype(np.int64)
-        known = self.keys[slots] == keys
-        np.add.at(self.waiting, slots[known], np.uint32(1))
-        new = np.flatnonzero(~known)
-        if len(new):
-            distinct, first, often = np.unique(keys[new], return_index=True, return_counts=True)
-            slots, first, often = (distinct >> self.shift).astype(np.int64), new[first], often.astype(np.uint32)
-            last = np.append(slots[1:] != slots[:-1], True)
-            self._spread(streams.take(first[~last]), often[~last])  # several keys for one slot
-            at = slots[last]
-            self._spread(self.held.take(at[self.waiting[at] > 0]), self.waiting[at[self.waiting[at] > 0]])
-            self.keys[at], self.waiting[at] = distinct[last], often[last]
-            self.held.windows[at], self.held.words[at] = streams.windows[first[last]], streams.words[first[last]]
-
-    def _spread(self, streams: Streams, often: np.ndarray) -> None:
-        for bit in range(8):
-            was = streams.bit(bit) * SLOTS
-            for context in CONTEXTS:
-                np.add.at(self.table, streams.slots(context, bit) + was, often)
-
-    def total(self) -> np.ndarray:
-        at = np.flatnonzero(self.waiting)
-        self._spread(self.held.take(at), self.waiting[at])
-        self.waiting[:] = 0
-        return self.table
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = _Tally()
-    for batch in pieces(batches):
-        tally.add(Streams.of(batch.column("text").to_pylist()))
-    yield counts_of_task(tally.total())
-
-
-def train(documents: DataFrame) -> MixingModel:
-    """Count the bits of all documents, then tune the mixture on a bounded number of them."""
-    counts = summed_counts(map_batches(texts_of(documents), _count_bits, COUNTS_SCHEMA), 2 * SLOTS)
-    model = MixingModel(counts.reshape(2, SLOTS))
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TUNING_DOCUMENTS)
-    sample = texts_of(documents.join(F.broadcast(chosen), "doc_id", "left_semi")).toArrow()["text"].to_pylist()
-    if sample:
-        model.tune(Streams.of(sorted(sample)))
-    return model
+def price_cases(cases: DataFrame, model: MixingModel) -> DataFrame:
+    """``key``, ``seen`` and ``cost`` of every case."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cost = model.costs(batch.column("byte").to_numpy(), _unpacked(batch.column("counts"), len(CONTEXTS)))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("seen"), pa.array(cost)], ["key", "seen", "cost"])
+
+    return map_batches(cases.select("key", "byte", "seen", "counts"), run, "key long, seen long, cost double")
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -245,38 +348,58 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return map_batches(texts_of(documents), run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (ascending) and counts of the most frequent words, ``COMMON_WORDS`` at most."""
-    size = F.floor(F.log2("count")).cast("int").alias("size")
+def _common(rows: DataFrame, often: str, limit: int) -> pa.Table:
+    """The rows with the greatest numbers in column ``often``, ``limit`` at most."""
+    size = F.floor(F.log2(often)).cast("int").alias("size")
     kept, least = 0, 62
-    for row in sorted(counts.groupBy(size).agg(F.count("*").alias("words")).collect(), reverse=True):  # 64 rows at most
-        kept += row["words"]
-        if kept > COMMON_WORDS:
+    for row in sorted(rows.groupBy(size).agg(F.count("*").alias("rows")).collect(), reverse=True):  # 64 rows at most
+        kept += row["rows"]
+        if kept > limit:
             break
         least = row["size"]
-    found = counts.where(F.col("count") >= 2**least).toArrow()
+    return rows.where(F.col(often) >= 2**least).toArrow()
+
+
+def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (ascending) and counts of the most frequent words."""
+    found = _common(counts, "count", COMMON_WORDS)
     words, often = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
     order = np.argsort(words)
     return words[order], often[order]
 
 
-def score_documents(documents: DataFrame, model: MixingModel, counts: DataFrame) -> DataFrame:
-    """Score every document with both models.
+def _common_costs(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and costs of the most frequent cases by slot, the first bits of the key; of several for a slot, the most frequent."""
+    found = _common(costs, "seen", 1 << COST_BITS)
+    order = np.lexsort((found["key"].to_numpy(), found["seen"].to_numpy()))
+    key, cost = found["key"].to_numpy().view(np.uint64)[order], found["cost"].to_numpy()[order]
+    slots = key >> np.uint64(64 - COST_BITS)
+    keys, values = np.zeros(1 << COST_BITS, dtype=np.uint64), np.zeros(1 << COST_BITS)
+    keys[slots], values[slots] = key, cost
+    return keys, values
+
+
+def score_documents(documents: DataFrame, costs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score every document with both models, by the costs of all cases and the counts of words.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens with a count),
     ``train_tokens``, ``base_score`` and ``score``, both as log10 of the probability. NULL
     or empty text is only an end; repeated rows are scored each; other columns are ignored."""
     spark = documents.sparkSession
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    shared = spark.sparkContext.broadcast((model, *_common(counts)))
+    shared = spark.sparkContext.broadcast((*_common_costs(costs), *_common_words(counts)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, often = shared.value
-        remembered = _Remembered(model)
+        keys, values, common, often = shared.value
         for batch in pieces(batches):
             n = batch.num_rows
             streams = Streams.of(batch.column("text").to_pylist())
-            score = np.add.reduceat(remembered.costs(streams), np.cumsum(streams.lengths) - streams.lengths) / np.log(10)
+            cases = streams.keys()
+            slots = cases >> np.uint64(64 - COST_BITS)
+            held = keys[slots] == cases
+            score = np.add.reduceat(np.where(held, values[slots], 0), np.cumsum(streams.lengths) - streams.lengths)
+            ends = np.append(0, np.cumsum(np.add.reduceat((~held).astype(np.int32), np.cumsum(streams.lengths) - streams.lengths)))
+            rare_cases = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(cases[~held].view(np.int64)))
             words, rows = word_hashes(batch.column("text"))
             row = np.concatenate([np.repeat(np.arange(n), np.diff(rows)), np.arange(n)])
             words, which = np.unique(np.concatenate([words, np.full(n, _END, dtype=np.uint64)]), return_inverse=True)
@@ -287,19 +410,20 @@ def score_documents(documents: DataFrame, model: MixingModel, counts: DataFrame)
             rare = np.flatnonzero(~found[which])
             rare = rare[np.argsort(row[rare], kind="stable")]
             lists = pa.ListArray.from_arrays(np.searchsorted(row[rare], np.arange(n + 1)).astype(np.int32), pa.array(words[which[rare]].view(np.int64)))
-            columns = [batch.column("doc_id"), batch.column("row"), pa.array(np.diff(rows) + 1), pa.array(np.bincount(row, found[which], n).astype(np.int64)), pa.array(sums), pa.array(score), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_common", "sum", "score", "rare"])
+            columns = [batch.column("doc_id"), batch.column("row"), pa.array(np.diff(rows) + 1), pa.array(np.bincount(row, found[which], n).astype(np.int64)), pa.array(sums), pa.array(score), lists, rare_cases]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_common", "sum", "score", "rare", "rare_cases"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     path = fresh_folder(spark, "scored-texts")
     numbered = texts_of(documents.withColumn("row", F.monotonically_increasing_id()), "doc_id", "row")
-    map_batches(numbered, run, f"doc_id {kind}, row long, n_tokens long, n_common long, sum double, score double, rare array<long>").write.parquet(path)
+    map_batches(numbered, run, f"doc_id {kind}, row long, n_tokens long, n_common long, sum double, score double, rare array<long>, rare_cases array<long>").write.parquet(path)
     scored = spark.read.parquet(path)
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
-    joined = scored.drop("rare").join(rare, "row", "left").fillna(0, ["n_rare", "rare_sum"])
+    priced = scored.select("row", F.explode("rare_cases").alias("key")).join(costs, "key").groupBy("row").agg(F.sum("cost").alias("rare_cost"))
+    joined = scored.drop("rare", "rare_cases").join(rare, "row", "left").join(priced, "row", "left").fillna(0, ["n_rare", "rare_sum", "rare_cost"])
     base = F.col("sum") + F.col("rare_sum") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return joined.select("doc_id", "n_tokens", (F.col("n_common") + F.col("n_rare")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    return joined.select("doc_id", "n_tokens", (F.col("n_common") + F.col("n_rare")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), ((F.col("score") + F.col("rare_cost")) / np.log(10)).alias("score"))
 
 
 def text_probabilities(documents: DataFrame) -> DataFrame:
@@ -308,8 +432,10 @@ def text_probabilities(documents: DataFrame) -> DataFrame:
     Adds ``held_out`` (whether the row is in that fold) to the columns of :func:`score_documents`."""
     spark = documents.sparkSession
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
-    learned = documents.where(~held_out)
-    path = fresh_folder(spark, "word-counts")
-    word_counts(learned).write.parquet(path)
-    scored = score_documents(documents, train(learned), spark.read.parquet(path))
+    words, cases, costs = (fresh_folder(spark, name) for name in ("word-counts", "counted-cases", "case-costs"))
+    word_counts(documents.where(~held_out)).write.parquet(words)
+    count_cases(documents, ~held_out).write.option("compression", "zstd").parquet(cases)
+    counted = spark.read.parquet(cases)
+    price_cases(counted, train(counted)).write.parquet(costs)
+    scored = score_documents(documents, spark.read.parquet(costs), spark.read.parquet(words))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -38,9 +38,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Wider forms: (kind, what a text must hold, pattern). Every repetition is bounded, so
 #: that long texts stay linear; most texts are passed over by the plain test before.
 _DIGIT = re.compile("[0-9]")
-_WRITTEN_OUT = re.compile("@ | @|dot|DOT|[([{<][Aa@]")
+_AT_DOMAIN = r"(?:@|\bat\b|\bAT\b) ?[\])}>]? ?[\w-]{1,40}(?: ?[\[({<]? ?(?:\.|\bdot\b|\bDOT\b) ?[\])}>]? ?[A-Za-z]{2,12}){1,3}"
 PROPOSALS = (
-    ("email", _WRITTEN_OUT, re.compile(r"(?<![\w.])[\w.+-]{1,40} ?[\[({<]? ?(?:@|\bat\b|\bAT\b) ?[\])}>]? ?[\w-]{1,40}(?: ?[\[({<]? ?(?:\.|\bdot\b|\bDOT\b) ?[\])}>]? ?[A-Za-z]{2,12}){1,3}")),
+    ("email", re.compile(_AT_DOMAIN), re.compile(r"(?<![\w.])[\w.+-]{1,40} ?[\[({<]? ?" + _AT_DOMAIN)),
     ("ip", re.compile("[0-9a-fA-F]:[0-9a-fA-F:]"), re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){2,7}(?::?[0-9A-Fa-f]{1,4}){1,6}(?![\w:])")),
     ("ip", re.compile(r"[\[(]\.[\])]"), re.compile(r"(?<![\w.])[0-9]{1,3}(?: ?[\[(]\.[\])] ?[0-9]{1,3}){3}(?![\w.])")),
     ("card", _DIGIT, re.compile(r"(?<![\w.])[0-9]{4}(?:[./_][0-9]{4}){3}(?![\w.])")),
@@ -115,9 +115,12 @@ def examples(count: int, seed: int = 11) -> list[tuple[int, int, str]]:
     def quads(digits: str, mark: str) -> str:
         return mark.join(digits[i : i + 4] for i in range(0, 16, 4))
 
-    opened, closed = (("[", "]"), ("(", ")"), ("", ""))[0], "]"
+    def written_out() -> str:
+        opened, closed = rng.choice((("[", "]"), ("(", ")"), ("", "")))
+        return f"{word()}.{word()} {opened}at{closed} {word()} {opened}dot{closed} {rng.choice(('com', 'org', 'net', 'de'))}"
+
     real = (
-        (0, ("mail", "contact", "write to", ""), lambda: f"{word()}.{word()} {opened}at{closed} {word()} {opened}dot{closed} {rng.choice(('com', 'org', 'net', 'de'))}"),
+        (0, ("mail", "contact", "write to", ""), written_out),
         (0, ("mail", "contact", "reach me at"), lambda: f"{word()} at {word()} dot {rng.choice(('com', 'org', 'net', 'fr'))}"),
         (0, ("mail", ""), lambda: f"{word()} @ {word()} . com"),
         (1, ("server", "ip", "host", ""), lambda: ":".join(f"{rng.randrange(4096, 65536):x}" for _ in range(8))),
@@ -154,11 +157,12 @@ def detector(precision: float = 0.98, count: int = 6000) -> tuple[boosting.Trees
     x, y, kinds = [], [], []
     for label, kind, line in examples(count):
         found = [m for k, _, pattern in PROPOSALS if KINDS.index(k) == kind for m in pattern.finditer(line)]
-        if found:
-            widest = max(found, key=lambda m: m.end() - m.start())
-            x.append(features(kind, line, *widest.span()))
-            y.append(label)
-            kinds.append(kind)
+        if not found:
+            raise ValueError(f"no pattern proposes anything in the example {line!r}")
+        widest = max(found, key=lambda m: m.end() - m.start())
+        x.append(features(kind, line, *widest.span()))
+        y.append(label)
+        kinds.append(kind)
     x, y, kinds = np.array(x), np.array(y), np.array(kinds)
     held = np.arange(len(y)) % 3 == 2
     trees = boosting.fit(x[~held], y[~held])

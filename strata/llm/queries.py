@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm import bpe, contamination, fingerprints, languages, near_duplicates, personal_data, secret_spans, text_probability, toxicity
+from strata.llm import bpe, contamination, fingerprints, languages, mixing, near_duplicates, personal_data, secret_spans, text_probability, token_alignment, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,14 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version."""
     return fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_digests(_table(spark, folder, "documents"), os.path.join(vocabularies, "byte_bpe_50k.json"), os.path.join(vocabularies, "piece_bpe_32k.model"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into a mix of the sources by weight."""
+    return mixing.mixed_amounts(_table(spark, folder, "documents"))

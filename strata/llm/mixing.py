@@ -25,7 +25,7 @@ from strata.session import fresh_folder, ship_package
 
 WORD = r"[^ \t-\r]+"
 #: Words in a block, blocks in an output shard, and rows whose places are counted in one group.
-BLOCK_WORDS, SHARD_BLOCKS, GROUP_ROWS = 128, 4096, 20000
+BLOCK_WORDS, SHARD_BLOCKS, GROUP_ROWS = 128, 4096, 5000
 
 
 def target_sizes(sizes: list[int], weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> list[float]:
@@ -156,7 +156,8 @@ def mixed_pieces(rows: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     begin = F.greatest(first, block * width)
     cut = rows.where("size > 0").withColumn("part", F.explode(F.sequence(F.floor(first / width), F.floor((last - 1) / width))))
     cut = cut.withColumns({"skipped": begin - first, "words": F.least(last, (block + 1) * width) - begin})
-    places = slots(targets, seed).withColumnRenamed("source", "from")
+    # Spark can't know how many slots a shard has, and would take them for few enough to broadcast.
+    places = slots(targets, seed).withColumnRenamed("source", "from").hint("merge")
     return places.join(cut, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("part"))).drop("from", "part", "block")
 
 

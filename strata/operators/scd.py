@@ -141,6 +141,74 @@ def scd2_initial(
     )
 
 
+def unknown_keys(versions: DataFrame, dim: DataFrame, key: str = "Customer_ID") -> DataFrame:
+    """The rows of ``versions`` whose key has no row in ``dim``, open or closed; NULL is a key like others."""
+    known = dim.select(F.col(key).alias("__known")).distinct()
+    return versions.join(known, F.col(key).eqNullSafe(F.col("__known")), "left_anti")
+
+
+def scd2_decisions(
+    dim: DataFrame,
+    updates: DataFrame,
+    null_safe: bool = False,
+    key: str = "Customer_ID",
+    tracked: str = "Customer_Location",
+    time_col: str = "update_ts",
+    keep_history: bool = False,
+) -> DataFrame:
+    """One row per key for which a version opens: its new value (``__new``), the time
+    (``__ts``) and whether current versions close (``__closes``).
+
+    NULL keys are skipped and only the latest update per key counts. With ``keep_history``, a key
+    that has only closed versions opens one only if the update is not older than the last end."""
+    latest = latest_update_per_key(updates, key, tracked, time_col).select(F.col(key), F.col(tracked).alias("__new"), F.col(time_col).alias("__ts"))
+    known = (dim if keep_history else current_rows(dim)).select(key, tracked, "valid_from", "valid_to", "is_current")
+    open_row = F.coalesce(F.col("is_current"), F.lit(False))
+    per_key = (
+        latest.join(known, key, "left")
+        .groupBy(key, "__new", "__ts")
+        .agg(
+            F.max(F.when(open_row, F.col("valid_from"))).alias("__cur_from"),
+            F.max(open_row).alias("__has_cur"),
+            F.max(open_row & differs(F.col(tracked), F.col("__new"), null_safe)).alias("__any_change"),
+            F.max("valid_to").alias("__last_end"),
+        )
+    )
+    closes = F.col("__has_cur") & (F.col("__ts") > F.col("__cur_from"))
+    fits = F.coalesce(F.col("__ts") >= F.col("__last_end"), F.lit(True)) if keep_history else F.lit(True)
+    opens = F.when(F.col("__has_cur"), closes & F.col("__any_change")).otherwise(fits)
+    return per_key.where(opens).select(key, "__new", "__ts", closes.alias("__closes"))
+
+
+def scd2_change_rows(
+    dim: DataFrame,
+    updates: DataFrame,
+    null_safe: bool = False,
+    key: str = "Customer_ID",
+    tracked: str = "Customer_Location",
+    time_col: str = "update_ts",
+    keep_history: bool = False,
+) -> DataFrame:
+    """The rows by which a change batch alters a type-2 dimension, with ``change_type``.
+
+    Each version that closes gives 'before' and 'after', each version that opens gives 'opened'; other
+    columns of ``dim`` are kept on the 'before' row. The dimension without the 'before' rows,
+    plus the others, is the new dimension."""
+    decisions = scd2_decisions(dim, updates, null_safe, key, tracked, time_col, keep_history)
+    more = [c for c in dim.columns if c not in (key, tracked, "valid_from", "valid_to", "is_current")]
+
+    def row(kind: str, **values: Column) -> Column:
+        extra = [(F.col(c) if kind == "before" else F.lit(None).cast(dim.schema[c].dataType)).alias(c) for c in more]
+        own = [values.get(c, F.col(c)).cast(dim.schema[c].dataType).alias(c) for c in (key, tracked, "valid_from", "valid_to", "is_current")]
+        return F.struct(F.lit(kind).alias("change_type"), *own, *extra)
+
+    closing = current_rows(dim).join(decisions.where("__closes"), key).where(differs(F.col(tracked), F.col("__new"), null_safe))
+    both = F.array(row("before"), row("after", valid_to=F.col("__ts"), is_current=F.lit(False)))
+    closed = closing.select(F.explode(both).alias("row")).select("row.*")
+    opened = row("opened", **{tracked: F.col("__new")}, valid_from=F.col("__ts"), valid_to=open_end(), is_current=F.lit(True))
+    return closed.unionByName(decisions.select(opened.alias("row")).select("row.*"))
+
+
 def scd2_apply(
     dim: DataFrame,
     updates: DataFrame,
@@ -148,6 +216,7 @@ def scd2_apply(
     key: str = "Customer_ID",
     tracked: str = "Customer_Location",
     time_col: str = "update_ts",
+    keep_history: bool = False,
 ) -> DataFrame:
     """Apply a change batch to a type-2 dimension; returns the whole new dimension.
 
@@ -158,30 +227,8 @@ def scd2_apply(
     any closed one new version opens. Everything else is unchanged, so applying
     the same batch again changes nothing.
     """
-    latest = latest_update_per_key(updates, key, tracked, time_col).select(
-        F.col(key), F.col(tracked).alias("__new"), F.col(time_col).alias("__ts")
-    )
-    cur = current_rows(dim).select(key, tracked, "valid_from")
-    # Per fed key: newest current version and whether any current row changes.
-    per_key = (
-        latest.join(cur, key, "left")
-        .groupBy(key, "__new", "__ts")
-        .agg(
-            F.max("valid_from").alias("__cur_from"),
-            F.max(F.col("valid_from").isNotNull()).alias("__has_cur"),
-            F.max(differs(F.col(tracked), F.col("__new"), null_safe)).alias("__any_change"),
-        )
-    )
-    decisions = per_key.select(
-        key,
-        "__new",
-        "__ts",
-        (~F.col("__has_cur") | ((F.col("__ts") > F.col("__cur_from")) & F.col("__any_change"))).alias("__opens"),
-        (F.col("__has_cur") & (F.col("__ts") > F.col("__cur_from"))).alias("__closes"),
-    ).where(F.col("__opens"))
-
-    closing = decisions.where(F.col("__closes")).select(key, "__new", "__ts")
-    joined = dim.join(closing, key, "left")
+    decisions = scd2_decisions(dim, updates, null_safe, key, tracked, time_col, keep_history)
+    joined = dim.join(decisions.where("__closes").select(key, "__new", "__ts"), key, "left")
     close_now = F.col("is_current") & F.col("__ts").isNotNull() & differs(F.col(tracked), F.col("__new"), null_safe)
     kept = joined.select(
         F.col(key),
@@ -190,9 +237,8 @@ def scd2_apply(
         F.when(close_now, F.col("__ts")).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(close_now, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
-    key_type = dim.schema[key].dataType
     opened = decisions.select(
-        F.col(key).cast(key_type).alias(key),
+        F.col(key).cast(dim.schema[key].dataType).alias(key),
         F.col("__new").alias(tracked),
         F.col("__ts").alias("valid_from"),
         open_end().alias("valid_to"),

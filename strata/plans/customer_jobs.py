@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.operators import quality, scd
 from strata.operators.cleanse import latest_per_key
 from strata.operators.synth import sample_rows
+from strata.plans.dimension_merge import merge_updates, store_dimension
 from strata.plans.lakehouse import Lakehouse
 from strata.plans.sql import DIM_SQL, SILVER_SQL, UPDATES_SQL
 from strata.session import fresh_folder, use_utc
@@ -94,12 +95,24 @@ def dim_customer_initial(spark: SparkSession, source: str, at: dt.datetime = INI
     return out.read()
 
 
-def _merge_sql(null_safe: bool) -> str:
+def _merge_sql(null_safe: bool, changes_only: bool = False) -> str:
     def diff(a: str, b: str) -> str:
         if null_safe:
             return f"NOT ({a} IS NOT DISTINCT FROM {b})"
         return f"({a} IS NOT NULL AND {b} IS NOT NULL AND {a} <> {b})"
 
+    new_dimension = """SELECT Customer_ID, Customer_Location, valid_from,
+       CASE WHEN close_now THEN close_ts ELSE valid_to END AS valid_to,
+       CASE WHEN close_now THEN false ELSE is_current END AS is_current
+FROM marked
+UNION ALL
+SELECT Customer_ID, new_loc, ts, TIMESTAMP '9999-12-31 00:00:00', true FROM dec"""
+    changed_rows = """SELECT 'before' AS change_type, Customer_ID, Customer_Location, valid_from, valid_to, is_current
+FROM marked WHERE close_now
+UNION ALL
+SELECT 'after', Customer_ID, Customer_Location, valid_from, close_ts, false FROM marked WHERE close_now
+UNION ALL
+SELECT 'opened', Customer_ID, new_loc, ts, TIMESTAMP '9999-12-31 00:00:00', true FROM dec"""
     return f"""WITH dim AS ({DIM_SQL}),
 latest AS (
     SELECT Customer_ID, Customer_Location AS new_loc, update_ts AS ts FROM (
@@ -119,40 +132,42 @@ marked AS (
     SELECT d.*, k.ts AS close_ts,
            d.is_current AND k.ts IS NOT NULL AND {diff('d.Customer_Location', 'k.new_loc')} AS close_now
     FROM dim d LEFT JOIN (SELECT * FROM dec WHERE closes) k ON d.Customer_ID = k.Customer_ID)
-SELECT Customer_ID, Customer_Location, valid_from,
-       CASE WHEN close_now THEN close_ts ELSE valid_to END AS valid_to,
-       CASE WHEN close_now THEN false ELSE is_current END AS is_current
-FROM marked
-UNION ALL
-SELECT Customer_ID, new_loc, ts, TIMESTAMP '9999-12-31 00:00:00', true FROM dec"""
+{changed_rows if changes_only else new_dimension}"""
 
 
 DIM_CUSTOMER_SCD2_MERGE_SQL = _merge_sql(False)
 DIM_CUSTOMER_MERGE_NULL_SAFE_SQL = _merge_sql(True)
 
 
-def merge_into(target: ParquetTable, updates: DataFrame, null_safe: bool = False):
-    """Apply a change batch to a dimension table. The new dimension is written
-    as a new version of the table (the merge reads the version it replaces,
-    which stays readable until the commit)."""
-    return target.overwrite(scd.scd2_apply(target.read(), updates, null_safe).select(*scd.DIM_COLUMNS))
-
-
-def _merged(spark: SparkSession, source: str, null_safe: bool) -> DataFrame:
+def _merged(spark: SparkSession, source: str, feed: str = "customer_updates", **rules) -> ParquetTable:
+    """A stored copy of the dimension after a feed was merged into it."""
     target = ParquetTable(spark, fresh_folder(spark, "dim_customer"))
-    target.overwrite(_dim(spark, source))
-    merge_into(target, _updates(spark, source), null_safe)
-    return target.read()
+    store_dimension(target, _dim(spark, source))
+    merge_updates(target, read_source(spark, source, feed), **rules)
+    return target
 
 
 def dim_customer_scd2_merge(spark: SparkSession, source: str) -> DataFrame:
     """Apply the change feed to the customer dimension (type 2) and return it."""
-    return _merged(spark, source, False)
+    return _merged(spark, source).read()
 
 
 def dim_customer_merge_null_safe(spark: SparkSession, source: str) -> DataFrame:
     """As dim_customer_scd2_merge, with NULL locations compared as values."""
-    return _merged(spark, source, True)
+    return _merged(spark, source, null_safe=True).read()
+
+
+DIM_CUSTOMER_MERGE_CHANGES_SQL = _merge_sql(False, changes_only=True)
+
+
+def dim_customer_merge_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the change feed into the dimension and return the changed rows that the merge published."""
+    return _merged(spark, source).read_changes().select("change_type", *scd.DIM_COLUMNS)
+
+
+def dim_customer_merge_history_only_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the feed of late deliveries; a customer with closed versions only gets none that starts inside its history."""
+    return _merged(spark, source, "customer_change_arrivals", keep_history=True).read()
 
 
 LATEST_UPDATE_PER_CUSTOMER_SQL = f"""SELECT Customer_ID, Customer_Location, update_ts, updates FROM (

@@ -21,7 +21,7 @@ from strata.operators.layout import compact
 from strata.plans.lakehouse import SILVER_KEEP_ORDER
 from strata.plans.sql import LAYOUT_SQL, PARSED_TIMESTAMP_SQL, RAW_SQL
 from strata.session import fresh_folder, use_utc
-from strata.sources.raw import RAW_COLUMNS, TXN_RAW_SCHEMA, read_source
+from strata.sources.raw import RAW_COLUMNS, TXN_RAW_SCHEMA, read_source, source_path
 from strata.sources.tables import ParquetTable, SchemaMismatch
 
 
@@ -60,7 +60,10 @@ def append_loads(bronze: ParquetTable, loads: DataFrame) -> bool:
     """Land many already-stamped loads (one per ingestion_timestamp) in one
     write: loads already committed are filtered out, the rest are appended and
     recorded in one commit. The load ids come from a distinct aggregate, whose
-    size is the number of loads, not rows."""
+    size is the number of loads, not rows. Loads whose columns or types differ from bronze's
+    are refused (SchemaMismatch) and leave it unchanged."""
+    if [(f.name, f.dataType) for f in loads.schema.fields] != [(f.name, f.dataType) for f in TXN_RAW_SCHEMA.fields]:
+        raise SchemaMismatch(f"schema of the loads {loads.schema.simpleString()} does not fit bronze")
     snap = bronze.snapshot()
     done = set(snap.batches) if snap else set()
     micros = F.unix_micros(F.col("ingestion_timestamp"))
@@ -77,11 +80,12 @@ BRONZE_INGEST_SQL = RAW_SQL
 
 
 def bronze_ingest(spark: SparkSession, source: str) -> DataFrame:
-    """Land every load of the raw feed into a new bronze table and read it back."""
-    raw = _raw(spark, source)
+    """Land every load of the raw feed into a new bronze table and read it back.
+
+    The feed is read with its own schema, so that columns that don't fit are refused, not dropped."""
+    raw = use_utc(spark).read.parquet(source_path(source, "txn_raw"))
     bronze = ParquetTable(spark, fresh_folder(spark, "bronze"))
     append_loads(bronze, raw)
-    append_loads(bronze, raw)  # a restart: every load is already committed
     return bronze.read()
 
 

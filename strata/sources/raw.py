@@ -31,6 +31,8 @@ CUSTOMER_UPDATES_SCHEMA = T.StructType(
     ]
 )
 
+CUSTOMER_CHANGE_ARRIVALS_SCHEMA = T.StructType([*CUSTOMER_UPDATES_SCHEMA.fields, T.StructField("arrival_ts", T.TimestampType())])
+
 CUSTOMER_DIM_SCHEMA = T.StructType(
     [
         T.StructField("Customer_ID", T.LongType()),
@@ -54,6 +56,7 @@ PRODUCT_REF_SCHEMA = T.StructType(
 SCHEMAS = {
     "txn_raw": TXN_RAW_SCHEMA,
     "customer_updates": CUSTOMER_UPDATES_SCHEMA,
+    "customer_change_arrivals": CUSTOMER_CHANGE_ARRIVALS_SCHEMA,
     "customer_dim": CUSTOMER_DIM_SCHEMA,
     "product_ref": PRODUCT_REF_SCHEMA,
 }

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from strata.plans.pipeline import run_lakehouse, upsert_loads
-from strata.sources.raw import read_source
-from strata.sources.tables import ParquetTable
+from strata.operators import scd
+from strata.plans.dimension_merge import merge_updates, store_dimension
+from strata.plans.pipeline import open_tables, run_load, run_months, upsert_loads
+from strata.plans.raw_jobs import append_loads
+from strata.sources.raw import CUSTOMER_DIM_SCHEMA, CUSTOMER_UPDATES_SCHEMA, TXN_RAW_SCHEMA, read_source
+from strata.sources.tables import FILE_COLUMN, ParquetTable, SchemaMismatch
+
+AT = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
 
 def bag(df):
@@ -16,20 +24,108 @@ def bag(df):
 
 
 def test_lakehouse_restart_keeps_every_table(spark, sf0001, scratch_dir):
-    raw = read_source(spark, sf0001, "txn_raw")
-    upd = read_source(spark, sf0001, "customer_updates")
-    first = {r.table_name: r.row_count for r in run_lakehouse(spark, raw, upd, scratch_dir).collect()}
-    dim_before = bag(ParquetTable(spark, f"{scratch_dir}/dim_customer").read())
-    again = {r.table_name: r.row_count for r in run_lakehouse(spark, raw, upd, scratch_dir).collect()}
-    assert first == again
-    assert first["bronze"] == raw.count()
-    assert bag(ParquetTable(spark, f"{scratch_dir}/dim_customer").read()) == dim_before
-    fact = ParquetTable(spark, f"{scratch_dir}/fact_sales")
+    raw, updates = (read_source(spark, sf0001, name) for name in ("txn_raw", "customer_updates"))
+    tables = open_tables(spark, scratch_dir)
+    run_load(tables, raw, updates, AT, cluster=True)
+    before = {name: (table.snapshot().dirs, bag(table.read())) for name, table in tables.items()}
+    run_load(tables, raw, updates, AT, cluster=True)
+    assert {name: (table.snapshot().dirs, bag(table.read())) for name, table in tables.items()} == before
+    assert tables["bronze"].read().count() == raw.count()
+    assert {name: tables[name].snapshot().operation for name in ("fact_sales", "silver")} == {"fact_sales": "zorder", "silver": "zorder"}
+    fact, silver = tables["fact_sales"], tables["silver"].read()
     assert fact.snapshot().partition_by == ["Sales_Date"]
-    silver = ParquetTable(spark, f"{scratch_dir}/silver").read()
     assert fact.read().agg(F.sum("Total_Quantity")).first()[0] == silver.agg(F.sum("Quantity")).first()[0]
 
 
+class Stopped(Exception):
+    pass
+
+
+def test_monthly_runs_go_on_after_a_stop_at_any_commit(spark, scratch_dir, monkeypatch):
+    """Made-up sales of two months; the runs are stopped at every commit, in turn after and before it."""
+    rows = [(f"t{i}", i % 5 or None, i % 3, f"2025-0{1 + i // 20}-0{1 + i % 9} 10:00:00", 1 + i % 4, None if i % 7 == 0 else i + 0.5, f"town {i % 4}", dt.datetime(2025, 1 + i // 20, 10 + i % 2)) for i in range(40)]
+    rows.append(("late", 77, 1, "n/a", 2, 1.0, "new town", dt.datetime(2025, 2, 11)))
+    raw = spark.createDataFrame(rows, TXN_RAW_SCHEMA).coalesce(1)
+    changes = [(1, "moved", dt.datetime(2025, 1, 10, 12)), (1, "moved again", dt.datetime(2025, 2, 10, 12)), (2, "too late", dt.datetime(2025, 3, 1)), (88, "no sale", dt.datetime(2025, 1, 5))]
+    updates = spark.createDataFrame(changes, CUSTOMER_UPDATES_SCHEMA).coalesce(1)
+    monkeypatch.setattr("strata.plans.pipeline.CLUSTER_EVERY", 2)
+    whole = run_months(spark, raw, updates, f"{scratch_dir}/whole")
+    commit, tried = ParquetTable._commit, set()
+
+    def stopping(table, snap):
+        place = (table.root, snap.version)
+        if place in tried:
+            return commit(table, snap)
+        tried.add(place)
+        if len(tried) % 2:
+            commit(table, snap)
+        raise Stopped
+
+    monkeypatch.setattr(ParquetTable, "_commit", stopping)
+    for _ in range(100):
+        try:
+            record = run_months(spark, raw, updates, f"{scratch_dir}/stopped")
+            break
+        except Stopped:
+            pass
+    assert len(tried) > 14 and bag(record.read()) == bag(whole.read())
+    wanted, found = (open_tables(spark, f"{scratch_dir}/{name}") for name in ("whole", "stopped"))
+    for name in wanted:
+        assert bag(found[name].read()) == bag(wanted[name].read()), name
+    dimension = {tuple(r)[:2] for r in found["dim_customer"].read().collect()}
+    assert {(1, "moved again"), (77, "new town"), (88, "no sale")} <= dimension
+    assert not {(1, "moved"), (2, "too late")} & dimension  # not later than the opened version, and not yet due
+    assert {r[0] for r in found["silver"].read().select("Customer_ID").collect()} <= {c for c, _ in dimension}
+
+
+def test_a_merge_rewrites_only_files_with_changed_rows(spark, scratch_dir):
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(9999, 12, 31)
+    versions = [(i, f"town {i}", start, end, True) for i in range(400)] + [(i, "old", dt.datetime(2024, 1, 1), start, False) for i in range(400)]
+    table = ParquetTable(spark, f"{scratch_dir}/dimension")
+    store_dimension(table, spark.createDataFrame([*versions, versions[7]], CUSTOMER_DIM_SCHEMA))
+    old = table.snapshot()
+    files = {f for f, _ in table.data_files()}
+    updates = spark.createDataFrame([(7, "moved", dt.datetime(2025, 6, 1)), (7, "moved", dt.datetime(2025, 6, 1)), (8, "town 8", dt.datetime(2025, 6, 1)), (None, "x", start)], CUSTOMER_UPDATES_SCHEMA)
+    before = Counter(table.read().collect())
+    assert merge_updates(table, updates)
+    changes = table.read_changes().drop(FILE_COLUMN).collect()
+    assert Counter(r["change_type"] for r in changes) == {"before": 2, "after": 2, "opened": 1}  # the row is stored twice
+    after = before - Counter(Row(*r[1:]) for r in changes if r[0] == "before") + Counter(Row(*r[1:]) for r in changes if r[0] != "before")
+    assert Counter(table.read().collect()) == after
+    assert len(files - {f for f, _ in table.data_files()}) == 1 < len(files)
+    assert Counter(table._read_snapshot(old).collect()) == before  # who still reads the old version sees it whole
+    assert not merge_updates(table, updates) and Counter(table.read().collect()) == after
+
+
+def test_replaced_partitions_leave_the_old_version_readable(spark, scratch_dir):
+    table = ParquetTable(spark, f"{scratch_dir}/parts")
+    table.overwrite(spark.createDataFrame([(d, d) for d in (1, 2, None)], "value int, day int"), ["day"])
+    old = table.snapshot()
+    kept = {f for f, _ in table.data_files() if "day=2" not in f}
+    table.replace_partitions(spark.createDataFrame([(20, 2), (21, 2), (30, 3)], "value int, day int"))
+    assert bag(table.read()) == bag(spark.createDataFrame([(1, 1), (None, None), (20, 2), (21, 2), (30, 3)], "value int, day int"))
+    assert bag(table._read_snapshot(old)) == [(1, 1), (2, 2), (None, None)]
+    assert kept <= {f for f, _ in table.data_files()}
+
+
+def test_history_of_customers_without_open_version_is_kept(spark):
+    times = [dt.datetime(2025, m, 1) for m in range(1, 7)]
+    dim = spark.createDataFrame([(k, "a", times[0], times[3], False) for k in (1, 2, 3)], CUSTOMER_DIM_SCHEMA)
+    updates = spark.createDataFrame([(1, "b", times[2]), (2, "a", times[3]), (3, None, times[5])], CUSTOMER_UPDATES_SCHEMA)
+    opened = scd.scd2_change_rows(dim, updates, keep_history=True).collect()
+    assert {(r["Customer_ID"], r["Customer_Location"], r["valid_from"]) for r in opened} == {(2, "a", times[3]), (3, None, times[5])}
+
+
+def test_loads_with_other_columns_are_refused(spark, scratch_dir):
+    bronze = ParquetTable(spark, f"{scratch_dir}/bronze")
+    load = spark.createDataFrame([("t", 1, 1, "2025/01/01", 1, 1.0, "x", dt.datetime(2025, 1, 1))], TXN_RAW_SCHEMA)
+    append_loads(bronze, load)
+    for wrong in (load.withColumn("more", F.lit(1)), load.drop("Price"), load.withColumn("Price", F.lit("1.0"))):
+        with pytest.raises(SchemaMismatch):
+            append_loads(bronze, wrong)
+    assert bronze.snapshot().version == 0
+
+
 def test_incremental_silver_does_not_depend_on_run_grouping(spark, sf0001, scratch_dir):
     raw = read_source(spark, sf0001, "txn_raw")
     loads = sorted(r[0] for r in raw.select("ingestion_timestamp").distinct().collect())

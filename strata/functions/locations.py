@@ -31,6 +31,9 @@ CANONICAL_LOCATIONS: tuple[str, ...] = (
 
 UNKNOWN_LOCATION = "UNKNOWN"
 
+# Sharp s and the Latin ligatures, with the letters that Unicode case folding makes of them.
+FOLDED_TO_SEVERAL = {"ß": "ss", "ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl", "ﬅ": "st", "ﬆ": "st"}
+
 # Leading or trailing runs of Unicode white space.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
@@ -44,8 +47,11 @@ def strip_outer_space(c: Column | str) -> Column:
 def fold(c: Column | str) -> Column:
     """Comparison key of a location text: outer space removed, case folded.
 
-    Letters with two lower-case forms (long s, final sigma, sharp s) are brought to one."""
-    return F.replace(F.translate(F.lower(strip_outer_space(c)), "ſς", "sσ"), F.lit("ß"), F.lit("ss"))
+    Letters with two lower-case forms (long s, final sigma) are brought to one, and letters that fold to several to these."""
+    folded = F.translate(F.lower(strip_outer_space(c)), "ſς", "sσ")
+    for letter, plain in FOLDED_TO_SEVERAL.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(plain))
+    return folded
 
 
 def canonical_location(

@@ -16,6 +16,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.tables import FILE_COLUMN, ParquetTable
+
 Expr = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
@@ -66,3 +68,19 @@ def merge_rows(
         upd = update_set[c](t, s) if c in update_set else t(c)
         out.append(F.when(insert, ins).when(update, upd).otherwise(t(c)).cast(target.schema[c].dataType).alias(c))
     return j.select(*out)
+
+
+def replace_keys(table: ParquetTable, rows: DataFrame, key: str, layout: Callable[[DataFrame], DataFrame] = lambda df: df, properties: dict | None = None) -> None:
+    """Put ``rows`` in the place of all stored rows with the same keys.
+
+    ``rows`` is written once and published as the version's changes. Only stored files that hold one
+    of its keys are written anew; the list of these files is all that passes through the driver.
+    NULL is a key like others."""
+    folder = table.write_changes(rows)
+    new = table.spark.read.schema(rows.schema).parquet(f"{table.root}/{folder}")
+    keys = new.select(F.col(key).alias("__key")).distinct()
+    stored = table.read_with_files()
+    same = F.col(key).eqNullSafe(F.col("__key"))
+    files = [r[0] for r in stored.join(keys, same, "left_semi").select(FILE_COLUMN).distinct().collect()]
+    kept = table.read_with_files().where(F.col(FILE_COLUMN).isin(files)).join(keys, same, "left_anti").drop(FILE_COLUMN)
+    table.replace_files(files, layout(kept.unionByName(new)), folder, properties, "replace_keys")

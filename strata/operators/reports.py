@@ -267,3 +267,50 @@ def sales_with_customer_version(silver: DataFrame, dim: DataFrame) -> DataFrame:
         "Transaction_ID", "Customer_ID", "Product_ID", "Timestamp", "Quantity", "Price", "version_location",
         "version_valid_from",
     )
+
+
+#: Products of a basket that one task pairs with the rest of it.
+BASKET_BLOCK = 200
+
+
+def bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products in the same baskets (one customer, one day), and their lift over chance.
+
+    A basket's products are dealt to blocks, and each block is paired with the whole basket by a join
+    of its own, so the pairs of a huge basket are made by many tasks. They are counted before
+    they are shuffled; there are at most as many counts as pairs of products."""
+    keys = ["Sales_Date", "Customer_ID"]
+    items = fact.dropna(subset=[*keys, "Product_ID"]).select(*keys, "Product_ID").distinct()
+    totals = items.groupBy(*keys).agg(F.count("*").alias("items"))
+    sized = items.join(totals, keys).withColumn("blocks", F.ceil(F.col("items") / BASKET_BLOCK).cast("int"))
+    left = sized.select(*keys, F.col("Product_ID").alias("product_a"), F.pmod(F.xxhash64("Product_ID"), "blocks").cast("int").alias("block"))
+    right = sized.where("items > 1").select(*keys, F.col("Product_ID").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = left.join(right, [*keys, "block"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("baskets_both"))
+    single = items.groupBy("Product_ID").agg(F.count("*").alias("baskets"))
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("Product_ID").alias(f"product_{side}"), F.col("baskets").alias(f"baskets_{side}")), f"product_{side}")
+    everything = totals.agg(F.count("*").alias("every"))
+    lift = (F.col("baskets_both") * F.col("every")).cast("double") / (F.col("baskets_a") * F.col("baskets_b"))
+    return pairs.join(F.broadcast(everything)).select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def period_to_date(fact: DataFrame) -> DataFrame:
+    """Revenue per product and sales day, and over calendar periods that end with the day or before its month.
+
+    The frames range over calendar days and months, so days without sales take up their place. A
+    window holds one row per day of a product."""
+    days = fact.where(F.col("Sales_Date").isNotNull()).groupBy("Sales_Date", "Product_ID").agg(F.coalesce(fact_revenue_cents(), F.lit(0)).alias("cents"))
+    day = F.col("Sales_Date")
+    days = days.withColumns({"day": F.unix_date(day), "year": F.year(day), "month": F.year(day) * 12 + F.month(day)})
+
+    def total(frame: Window) -> Column:
+        return from_cents(F.coalesce(F.sum("cents").over(frame), F.lit(0)))
+
+    by_day = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "Sales_Date", "Product_ID", from_cents(F.col("cents")).alias("revenue"),
+        total(by_day.partitionBy("Product_ID", "month")).alias("month_to_date"),
+        total(by_day.partitionBy("Product_ID", "year")).alias("year_to_date"),
+        total(Window.partitionBy("Product_ID").orderBy("day").rangeBetween(-27, 0)).alias("trailing_28_days"),
+        total(Window.partitionBy("Product_ID").orderBy("month").rangeBetween(-1, -1)).alias("previous_month"),
+    )

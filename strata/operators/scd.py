@@ -247,63 +247,58 @@ def scd2_apply(
     return kept.unionByName(opened)
 
 
+def timelines(points: DataFrame, key: str = "Customer_ID", tracked: str = "Customer_Location") -> DataFrame:
+    """The history of every changed key, rebuilt from its starts and ends, whatever their order of arrival.
+
+    ``points`` holds recorded versions (``recorded`` true, with ``at`` and ``until``) and reported changes
+    (``recorded`` false, only ``at``). Each starts a version, which lasts until the next start or the
+    furthest end of the recorded versions around it. At the same instant a recorded version
+    wins. Touching versions with equal values become one. A change without a value counts only if
+    nothing else is known of its key. Keys without a change that counts give no rows."""
+    change = ~F.col("recorded")
+    about = points.groupBy(key).agg(F.max("recorded").alias("known"), F.max(change & F.col(tracked).isNotNull()).alias("valued"), F.max(change).alias("changed"))
+    about = about.where(F.col(key).isNotNull() & F.when(F.col("known"), F.col("valued")).otherwise(F.col("changed")))
+    counts = F.when(F.col("recorded"), F.col("at") < F.col("until")).otherwise(F.col(tracked).isNotNull() | ~F.col("valued"))
+    starts = points.join(about, key).where(counts).groupBy(key, "at").agg(F.max(F.struct("recorded", tracked))[tracked].alias(tracked), F.max("until").alias("until"))
+    order = Window.partitionBy(key).orderBy("at")
+    furthest = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    end = F.coalesce(F.least(F.lead("at").over(order), F.when(furthest > F.col("at"), furthest)), open_end())
+    versions = starts.select(key, tracked, "at", end.alias("end"))
+    goes_on = (F.lag("end").over(order) == F.col("at")) & F.lag(tracked).over(order).eqNullSafe(F.col(tracked))
+    numbered = versions.withColumn("goes_on", F.coalesce(goes_on, F.lit(False))).withColumn("number", F.sum((~F.col("goes_on")).cast("int")).over(order))
+    merged = numbered.groupBy(key, "number", tracked).agg(F.min("at").alias("valid_from"), F.max("end").alias("valid_to"))
+    return merged.select(key, tracked, "valid_from", "valid_to", (F.col("valid_to") == open_end()).alias("is_current"))
+
+
 def integrity_issues(dim: DataFrame, key: str = "Customer_ID") -> DataFrame:
     """One row per (key, issue) that holds, with the key's version count.
 
     Issues: no_current, many_current, bad_interval (valid_to <= valid_from),
-    overlap (two non-empty intervals share an instant), gap (a row ends neither
-    at the open end nor where another row of the key starts, while a
-    later-starting row exists) and flag_mismatch (flag and end disagree).
+    overlap (two non-empty intervals share an instant), gap (an instant from one
+    row's end on and before another row's start lies in no interval) and
+    flag_mismatch (flag and end disagree).
     """
     end = open_end()
-    rows = dim.select(key, "valid_from", "valid_to", "is_current")
-    nonempty = F.col("valid_to") > F.col("valid_from")
-    # Overlap: two non-empty intervals overlap exactly when they share the
-    # later one's start instant. Each interval is copied into the weekly
-    # buckets it covers (up to the last start of all rows), and within one
-    # (key, week) a row overlaps an earlier-starting one when it starts before
-    # the furthest end seen so far. A window per (key, week) holds only the
-    # versions active that week, however long a customer's history is.
-    width = 7 * 24 * 3600 * 1_000_000
-    last_start = rows.agg(F.max(F.floor(F.unix_micros("valid_from") / F.lit(width))).alias("__hi"))
-    spread = (
-        rows.where(nonempty)
-        .crossJoin(F.broadcast(last_start))
-        .withColumn("__b0", F.floor(F.unix_micros("valid_from") / F.lit(width)))
-        .withColumn("__b1", F.least(F.floor((F.unix_micros("valid_to") - 1) / F.lit(width)), F.col("__hi")))
-        .where(F.col("__b0") <= F.col("__b1"))
-        .withColumn("__week", F.explode(F.sequence(F.col("__b0"), F.col("__b1"))))
-    )
-    w = Window.partitionBy(key, "__week").orderBy("valid_from", "valid_to").rowsBetween(Window.unboundedPreceding, -1)
-    overlap = (
-        spread.withColumn("__prev_end", F.max("valid_to").over(w))
-        .groupBy(key)
-        .agg(F.max(F.coalesce(F.col("valid_from") < F.col("__prev_end"), F.lit(False))).alias("overlap"))
-    )
-    # Gap: match each end against the starts of the key (other rows only).
-    starts = rows.groupBy(F.col(key).alias("__k"), F.col("valid_from").alias("__start")).agg(F.count(F.lit(1)).alias("__n"))
-    last_start = rows.groupBy(F.col(key).alias("__k2")).agg(F.max("valid_from").alias("__last_start"))
-    ends = (
-        rows.join(starts, (rows[key] == starts["__k"]) & (rows["valid_to"] == starts["__start"]), "left")
-        .join(last_start, rows[key] == last_start["__k2"], "left")
-        .select(
-            rows[key].alias(key),
-            (
-                (F.col("valid_to") != end)
-                & ((F.coalesce(F.col("__n"), F.lit(0)) - F.when(F.col("valid_to") == F.col("valid_from"), 1).otherwise(0)) == 0)
-                & (F.col("__last_start") > F.col("valid_from"))
-            ).alias("__gap"),
-            "valid_from", "valid_to", "is_current",
-        )
-    )
-    per_key = ends.groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.sum(F.col("is_current").cast("int")).alias("__n_cur"),
-        F.max(F.col("valid_to") <= F.col("valid_from")).alias("bad_interval"),
-        F.max(F.col("__gap")).alias("gap"),
-        F.max((F.col("is_current") & (F.col("valid_to") != end)) | (~F.col("is_current") & (F.col("valid_to") == end))).alias("flag_mismatch"),
+    begins, ends, nonempty = F.col("valid_from"), F.col("valid_to"), F.col("valid_to") > F.col("valid_from")
+    earlier = Window.partitionBy(key).orderBy("valid_from", "valid_to").rowsBetween(Window.unboundedPreceding, -1)
+    rows = dim.select(key, "valid_from", "valid_to", "is_current").withColumn("overlap", nonempty & (F.max(F.when(nonempty, ends)).over(earlier) > begins))
+    # One sweep over the starts and ends of a key. An end opens a gap if no interval that has
+    # started reaches beyond it and a start of another row is still to come.
+    both = F.array(F.struct(begins.alias("at"), F.lit(True).alias("starts")), F.struct(ends.alias("at"), F.lit(False).alias("starts")))
+    events = rows.withColumn("event", F.explode(both)).select("*", "event.at", "event.starts")
+    reached = Window.partitionBy(key).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    begun, all_rows = F.count_if("starts").over(reached), F.count_if("starts").over(Window.partitionBy(key))
+    covered = F.coalesce(F.max(F.when(F.col("starts") & nonempty, ends)).over(reached) > F.col("at"), F.lit(False))
+    to_come = all_rows - begun - (begins > F.col("at")).cast("int")
+    swept = events.withColumn("gap", ~F.col("starts") & ~covered & (to_come > 0))
+    flags = swept.groupBy(key).agg(
+        F.count_if("starts").alias("versions"),
+        F.count_if(F.col("starts") & F.col("is_current")).alias("__n_cur"),
+        F.max(~nonempty).alias("bad_interval"),
+        F.max("overlap").alias("overlap"),
+        F.max("gap").alias("gap"),
+        F.max(F.col("is_current") != (ends == end)).alias("flag_mismatch"),
     )
-    flags = per_key.join(overlap, key, "left")
     issues = F.array(
         F.when(F.col("__n_cur") == 0, F.lit("no_current")),
         F.when(F.col("__n_cur") > 1, F.lit("many_current")),
@@ -319,13 +314,17 @@ def integrity_issues(dim: DataFrame, key: str = "Customer_ID") -> DataFrame:
 
 def transitions(dim: DataFrame, key: str = "Customer_ID", tracked: str = "Customer_Location") -> DataFrame:
     """Moves between consecutive versions (a.valid_to = b.valid_from) per
-    (from, to) value pair: move count and distinct keys. The self-join is an
+    (from, to) value pair: move count and distinct keys. A row is never paired with
+    itself; repeated rows are rows of their own. The self-join is an
     equi-join on (key, instant), which is nearly unique, so a key with a long
     history does not make one big join group."""
     a = dim.select(F.col(key).alias("__k"), F.col(tracked).alias("from_location"), F.col("valid_to").alias("__t"))
     b = dim.select(F.col(key).alias("__k"), F.col(tracked).alias("to_location"), F.col("valid_from").alias("__t"))
     pairs = a.join(b, ["__k", "__t"]).where(F.col("__k").isNotNull())
-    per_key = pairs.groupBy("from_location", "to_location", "__k").agg(F.count(F.lit(1)).alias("__n"))
+    # The join also pairs each row of no length with itself.
+    itself = dim.where("valid_to = valid_from").select(F.col(key).alias("__k"), F.col(tracked).alias("from_location"), F.col(tracked).alias("to_location"), F.lit(-1).alias("__n"))
+    counted = pairs.select("__k", "from_location", "to_location", F.lit(1).alias("__n")).unionByName(itself.where(F.col("__k").isNotNull()))
+    per_key = counted.groupBy("from_location", "to_location", "__k").agg(F.sum("__n").alias("__n")).where("__n > 0")
     return per_key.groupBy("from_location", "to_location").agg(
         F.sum("__n").cast("long").alias("moves"), F.count(F.lit(1)).cast("long").alias("customers")
     )

@@ -198,14 +198,13 @@ ordered AS (
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
     FROM d WHERE valid_to > valid_from),
 ov AS (SELECT Customer_ID, bool_or(COALESCE(valid_from < prev_end, false)) AS overlap FROM ordered GROUP BY 1),
-starts AS (SELECT Customer_ID, valid_from AS s, count(*) AS n FROM d GROUP BY 1, 2),
-last_start AS (SELECT Customer_ID, max(valid_from) AS ls FROM d GROUP BY 1),
-rows_ AS (
-    SELECT d.*, (d.valid_to <> TIMESTAMP '9999-12-31 00:00:00'
-                 AND COALESCE(st.n, 0) - CASE WHEN d.valid_to = d.valid_from THEN 1 ELSE 0 END = 0
-                 AND l.ls > d.valid_from) AS gap_row
-    FROM d LEFT JOIN starts st ON d.Customer_ID = st.Customer_ID AND d.valid_to = st.s
-    LEFT JOIN last_start l ON d.Customer_ID = l.Customer_ID),
+numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM d),
+after_end AS (
+    SELECT DISTINCT a.id, a.Customer_ID, a.valid_to AS t FROM numbered a JOIN numbered b
+    ON a.Customer_ID = b.Customer_ID AND a.id <> b.id AND b.valid_from > a.valid_to),
+gaps AS (SELECT id FROM after_end ANTI JOIN numbered c
+         ON after_end.Customer_ID = c.Customer_ID AND c.valid_from <= after_end.t AND after_end.t < c.valid_to),
+rows_ AS (SELECT n.*, n.id IN (SELECT id FROM gaps) AS gap_row FROM numbered n),
 k AS (
     SELECT r.Customer_ID, CAST(count(*) AS BIGINT) AS versions, sum(CASE WHEN is_current THEN 1 ELSE 0 END) AS n_cur,
            bool_or(valid_to <= valid_from) AS bad_interval, bool_or(gap_row) AS gap,
@@ -224,9 +223,10 @@ def dim_customer_integrity(spark: SparkSession, source: str) -> DataFrame:
     return scd.integrity_issues(_dim(spark, source))
 
 
-LOCATION_TRANSITIONS_SQL = f"""SELECT a.Customer_Location AS from_location, b.Customer_Location AS to_location,
+LOCATION_TRANSITIONS_SQL = f"""WITH d AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM ({DIM_SQL}) v)
+SELECT a.Customer_Location AS from_location, b.Customer_Location AS to_location,
        CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT a.Customer_ID) AS BIGINT) AS customers
-FROM ({DIM_SQL}) a JOIN ({DIM_SQL}) b ON a.Customer_ID = b.Customer_ID AND a.valid_to = b.valid_from
+FROM d a JOIN d b ON a.Customer_ID = b.Customer_ID AND a.valid_to = b.valid_from AND a.id <> b.id
 GROUP BY 1, 2"""
 
 

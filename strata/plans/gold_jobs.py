@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import reports
+from strata.operators import forecast, reports
 from strata.operators.cleanse import latest_per_key
 from strata.operators.layout import compact, zorder
 from strata.operators.star import daily_fact, date_bounds, date_dimension
@@ -316,6 +316,45 @@ def fact_silver_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return reports.fact_silver_reconciliation(lake.silver(), lake.fact())
 
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH items AS MATERIALIZED (
+    SELECT DISTINCT Sales_Date, Customer_ID, Product_ID FROM ({FACT_SQL}) f
+    WHERE Sales_Date IS NOT NULL AND Customer_ID IS NOT NULL AND Product_ID IS NOT NULL),
+single AS (SELECT Product_ID, CAST(count(*) AS BIGINT) AS baskets FROM items GROUP BY 1),
+pairs AS (
+    SELECT a.Product_ID AS product_a, b.Product_ID AS product_b, CAST(count(*) AS BIGINT) AS baskets_both
+    FROM items a JOIN items b ON a.Sales_Date = b.Sales_Date AND a.Customer_ID = b.Customer_ID AND a.Product_ID < b.Product_ID
+    GROUP BY 1, 2)
+SELECT product_a, product_b, baskets_both, a.baskets AS baskets_a, b.baskets AS baskets_b,
+       CAST(baskets_both * (SELECT count(*) FROM (SELECT DISTINCT Sales_Date, Customer_ID FROM items)) AS DOUBLE)
+           / (a.baskets * b.baskets) AS lift
+FROM pairs JOIN single a ON product_a = a.Product_ID JOIN single b ON product_b = b.Product_ID"""
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day."""
+    return reports.bought_together(Lakehouse(spark, source).fact())
+
+
+PRODUCT_PERIOD_TO_DATE_SALES_SQL = f"""WITH days AS MATERIALIZED (
+    SELECT Sales_Date, Product_ID, COALESCE(sum(CAST(round(Total_Revenue * 100) AS BIGINT)), 0) AS cents
+    FROM ({FACT_SQL}) f WHERE Sales_Date IS NOT NULL GROUP BY 1, 2)
+SELECT a.Sales_Date, a.Product_ID, CAST(any_value(a.cents) AS DOUBLE) / 100 AS revenue,
+       CAST(COALESCE(sum(b.cents) FILTER (b.Sales_Date BETWEEN date_trunc('month', a.Sales_Date) AND a.Sales_Date), 0) AS DOUBLE) / 100 AS month_to_date,
+       CAST(COALESCE(sum(b.cents) FILTER (b.Sales_Date BETWEEN date_trunc('year', a.Sales_Date) AND a.Sales_Date), 0) AS DOUBLE) / 100 AS year_to_date,
+       CAST(COALESCE(sum(b.cents) FILTER (b.Sales_Date BETWEEN a.Sales_Date - 27 AND a.Sales_Date), 0) AS DOUBLE) / 100 AS trailing_28_days,
+       CAST(COALESCE(sum(b.cents) FILTER (date_trunc('month', b.Sales_Date) = date_trunc('month', a.Sales_Date) - INTERVAL 1 MONTH), 0) AS DOUBLE) / 100 AS previous_month
+FROM days a JOIN days b ON a.Product_ID IS NOT DISTINCT FROM b.Product_ID GROUP BY 1, 2"""
+
+
+def product_period_to_date_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Month-to-date, year-to-date, trailing and previous-month revenue per product and day."""
+    return reports.period_to_date(Lakehouse(spark, source).fact())
+
+
+def product_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Expected daily quantity of every product for the four weeks after the last sales day."""
+    lake = Lakehouse(spark, source)
+    return forecast.forecast_demand(lake.fact(), lake.calendar())
 
 
 # --- learned price imputation ---------------------------------------------------

@@ -102,7 +102,7 @@ def brute_issues(dim):
             out.add((k, "overlap", len(rows)))
         for i, r in enumerate(rows):
             others = [o for j, o in enumerate(rows) if j != i]
-            if r[3] != END and all(o[2] != r[3] for o in others) and any(o[2] > r[2] for o in rows):
+            if any(o[2] > r[3] for o in others) and not any(o[2] <= r[3] < o[3] for o in rows):
                 out.add((k, "gap", len(rows)))
         if any((r[4] and r[3] != END) or (not r[4] and r[3] == END) for r in rows):
             out.add((k, "flag_mismatch", len(rows)))

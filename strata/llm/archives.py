@@ -7,18 +7,20 @@ digest of the payload. These are made from what the ARC file has, so that conver
 same file again gives the same records. Of responses with the same payload one is kept
 whole; the others refer to it and store their HTTP header alone.
 
-Both kinds of archive are plain files, written and read by Spark's own file sources.
+Both kinds of archive are written and read by Spark's own file sources, as plain or gzip files.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import map_batches
+from strata.llm.batches import map_batches, sent_if_small
+from strata.session import checkpoint_root
 
 #: Fields of the header line by version of the archive. The first may hold spaces.
 HEADER_FIELDS = {
@@ -31,6 +33,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: Records in one WARC file, and bytes of records sent on at once.
 RECORDS_PER_FILE, _BATCH_BYTES = 4000, 8 << 20
 
+#: Options of Spark's writers for gzip files that are quick to write.
+PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def parse_arc(content: bytes) -> Iterator[dict]:
     """Records of one ARC file in order, without the first, which describes the file.
@@ -85,6 +90,11 @@ def _flushed(rows: Iterator[tuple[int, dict]], schema: pa.Schema) -> Iterator[pa
     yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
+def unpacked(content: bytes) -> bytes:
+    """The content of a file, which may be compressed with gzip."""
+    return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+
+
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """All responses in the ARC files of a folder.
 
@@ -96,7 +106,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
         for batch in batches:
             for name, content in zip(batch.column("name"), batch.column("content")):
-                for record in parse_arc(content.as_py()):
+                for record in parse_arc(unpacked(content.as_py())):
                     head, mark, payload = record["block"].partition(b"\r\n\r\n")
                     if not mark or not head.startswith(b"HTTP/"):
                         head, mark, payload = b"", b"", record["block"]
@@ -110,10 +120,15 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_revisits(records: DataFrame, order: Column, least: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """Add ``digest`` (hex SHA-1), ``size`` and ``refers_to``: of equal payloads, the record with the greatest ``order`` stays whole."""
+    """Add ``digest`` (hex SHA-1), ``size`` and ``refers_to``: of equal payloads, the record with the greatest ``order`` stays whole.
+
+    Equal payloads are found by their digests, so payloads stay in place if few are repeated. A NULL
+    payload has no digest and refers to nothing."""
+    checkpoint_root(records.sparkSession)  # sets a checkpoint folder where none is set
     known = records.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long"), "__order": order})
     shared = known.where(F.col("size") >= least).groupBy("digest", "size").agg(F.max(F.struct("__order", "record"))["record"].alias("whole"), F.count("*").alias("__copies"))
-    joined = known.join(shared.where("__copies > 1").drop("__copies"), ["digest", "size"], "left")
+    repeated = sent_if_small(shared.where("__copies > 1").drop("__copies").checkpoint())
+    joined = known.join(repeated, ["digest", "size"], "left")
     return joined.withColumn("refers_to", F.when(F.col("whole") != F.col("record"), F.col("whole"))).drop("whole", "__order")
 
 
@@ -133,7 +148,7 @@ def write_warc(records: DataFrame, path: str) -> None:
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in header.items()]
     text = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit("\r\n\r\n"), "http", F.when(revisit, "").otherwise(F.col("payload").cast("string")))
-    records.select(text.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.select(text.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).options(**PACKED).text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -144,7 +159,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
         for batch in batches:
             for content in batch.column("content"):
-                for header, block in parse_warc(content.as_py()):
+                for header, block in parse_warc(unpacked(content.as_py())):
                     http, mark, payload = block.partition(b"\r\n\r\n") if header["content-type"].startswith("application/http") else (b"", b"", block)
                     ids = {name: header.get(field, "").removeprefix("<urn:uuid:").removesuffix(">") or None for name, field in (("record", "warc-record-id"), ("refers_to", "warc-refers-to"))}
                     digest, size = header["warc-payload-digest"].removeprefix("sha1:"), int(header["warc-payload-length"])

@@ -35,6 +35,20 @@ RULES = STANDARD_RULES + FURTHER_RULES
 _FINDING = "struct<start:int,rank:int,kind:string,end:int>"
 
 
+#: Findings that one fold adds to an array. Adding copies the array, so long lists are folded block by block.
+_BLOCK = 256
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``_BLOCK`` items; an empty one gives none."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(whole), F.lit(_BLOCK))
+        return F.when(F.size(whole) > 0, F.transform(starts, lambda at: F.slice(whole, at, _BLOCK))).otherwise(F.array())
+
+    return F.transform(F.array(items), cut)[0]  # so that the items are worked out once, not for each block
+
+
 def _found(text: Column, rank: int) -> Column:
     """All matches of one rule as structs with code point offsets.
 
@@ -52,7 +66,13 @@ def _found(text: Column, rank: int) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(part["counted"]) >= least, F.concat(state["found"], F.array(finding))).otherwise(state["found"]).alias("found"))
 
     empty = F.array().cast(f"array<{_FINDING}>")
-    scanned = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda s: s["found"])
+
+    def block(state: Column, parts: Column) -> Column:
+        inner = F.aggregate(parts, F.struct(state["at"].alias("at"), empty.alias("found")), step)
+        return F.aggregate(F.array(inner), state, lambda s, i: F.struct(i["at"].alias("at"), F.concat(s["found"], F.array(i["found"])).alias("found")))
+
+    none = F.array().cast(f"array<array<{_FINDING}>>")
+    scanned = F.aggregate(_blocks(parts), F.struct(F.lit(0).alias("at"), none.alias("found")), block, lambda s: F.flatten(s["found"]))
     return F.when(text.rlike(pattern), scanned).otherwise(empty)
 
 
@@ -117,13 +137,22 @@ def redact(documents: DataFrame, ledger: BlobLedger, mark: str = "[secret]") ->
     found = ledger.scan(documents).where(F.size("findings") > 0).select(F.col("blob").alias("__blob"), F.col("findings").alias("__findings"))
     rows = documents.join(sent_if_small(found), blob == F.col("__blob"), "left")
 
-    def step(state: Column, f: Column) -> Column:
-        gap = F.concat(F.substring("text", state["at"] + 1, f["start"] - state["at"]), F.lit(mark))
+    def cut(state: Column, f: Column) -> Column:
+        gap = F.concat(F.substring(state["text"], state["at"] - state["base"] + 1, f["start"] - state["at"]), F.lit(mark))
         out = F.when(f["start"] >= state["at"], F.concat(state["out"], gap)).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], f["end"]).alias("at"), out.alias("out"))
-
-    cut = F.aggregate("__findings", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return rows.withColumn("text", F.when(F.col("__findings").isNull(), F.col("text")).otherwise(cut)).select(*documents.columns)
+        return F.struct(F.greatest(state["at"], f["end"]).alias("at"), state["base"].alias("base"), state["text"].alias("text"), out.alias("out"))
+
+    def block(state: Column, findings: Column) -> Column:
+        # A block works on its own stretch of the text, so that finding a place in it is quick.
+        end = F.greatest(state["at"], F.array_max(F.transform(findings, lambda f: f["end"])))
+        stretch = F.substring(F.col("text"), state["at"] + 1, end - state["at"])
+        start = F.struct(state["at"].alias("at"), state["at"].alias("base"), stretch.alias("text"), F.lit("").alias("out"))
+        inner = F.aggregate(findings, start, cut)
+        return F.aggregate(F.array(inner), state, lambda s, i: F.struct(i["at"].alias("at"), F.concat(s["out"], F.array(i["out"])).alias("out")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    cleaned = F.aggregate(_blocks(F.col("__findings")), nothing, block, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    return rows.withColumn("text", F.when(F.col("__findings").isNull(), F.col("text")).otherwise(cleaned)).select(*documents.columns)
 
 
 def scan_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ a step that would push it below zero is turned back, which keeps the model from
 the examples.
 
 Features are the words that are mostly found in toxic texts, judging by their shares of the
-examples and of all texts.
+examples and of all documents.
 """
 
 from __future__ import annotations
@@ -83,6 +83,23 @@ def _word_sets(documents: DataFrame, chosen: DataFrame) -> list[tuple[int | None
     return [(label, flat[a:b]) for label, a, b in zip(found["toxic"].to_pylist(), offsets, offsets[1:])]
 
 
+def document_counts(documents: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all documents each of the (ascending) words occurs, and how many documents there are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(words) + 1, dtype=np.int64)  # the last one counts documents
+        for batch in pieces(batches):
+            hashes = _distinct_words(batch)[1]
+            at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+            counts += np.bincount(np.append(at[words[at] == hashes], [len(words)] * batch.num_rows).astype(np.int64), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["word", "count"])
+
+    found = map_batches(texts_of(documents), run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(len(words) + 1, dtype=np.int64)
+    counts[found["word"].to_numpy()] = found["count"].to_numpy()
+    return counts[:-1], int(counts[-1])
+
+
 def fit_weights(toxic: np.ndarray, texts: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
     """Weights (the last one is the constant) that minimise the non-negative positive-unlabelled risk."""
     toxic, texts = (np.hstack([x, np.ones((len(x), 1), dtype=np.float32)]) for x in (toxic, texts))
@@ -132,9 +149,10 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = unlabelled + toxic[: int(len(keep) * prior / (1 - prior)) + 1] + keep
     words, there = np.unique(np.concatenate(toxic), return_counts=True)
     words, there = words[there >= min(LEAST_EXAMPLES, len(toxic))], there[there >= min(LEAST_EXAMPLES, len(toxic))]
-    everywhere, counts = np.unique(np.concatenate(texts), return_counts=True)
-    at = np.minimum(np.searchsorted(everywhere, words), len(everywhere) - 1)
-    rate = np.where(everywhere[at] == words, counts[at], 0) / len(texts)
+    if not len(words):
+        return nothing
+    counts, size = document_counts(documents, words)
+    rate = counts / max(size, 1)
     telling = prior * there / len(toxic) >= rate / 2  # half of its texts or more are toxic by this count
     best = np.argsort(-there[telling], kind="stable")[:FEATURES]
     words = np.sort(words[telling][best])

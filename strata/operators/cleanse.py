@@ -24,12 +24,6 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def stamp_ingestion(df: DataFrame, at: dt.datetime | None = None, col: str = "ingestion_timestamp") -> DataFrame:
-    """Stamp every row of a landed batch with one ingestion time (default: now)."""
-    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return df.withColumn(col, value)
-
-
 def parse_timestamps(df: DataFrame, col: str = "Timestamp", layouts: Sequence[str] = FEED_LAYOUTS) -> DataFrame:
     """Replace a text column by its parsed timestamp (first matching layout)."""
     return df.withColumn(col, parse_timestamp(col, layouts))

@@ -1,4 +1,4 @@
-"""Cleansing operators: ingestion stamp, time parsing, validity filter, median
+"""Cleansing operators: time parsing, validity filter, median
 imputation, de-duplication and latest-row-per-key.
 
 All are DataFrame -> DataFrame functions built from Spark built-ins, so they
@@ -8,7 +8,6 @@ down to the scan.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window

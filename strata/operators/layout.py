@@ -111,13 +111,35 @@ def zorder(
     contiguous Z range within a partition value; sorting inside the task makes
     Parquet row-group statistics tight as well. Rows of one Z-value are ordered by
     the columns and a hash of the row, so that a frequent value can be split."""
-    snap = table.snapshot()
-    n = files or files_for(table, target_bytes)
-    parts = list(snap.partition_by)
-
-    def transform(df: DataFrame) -> DataFrame:
-        z = zorder_frame(df, cols).withColumn("__row", F.xxhash64(*df.columns))
-        keys = [*parts, "__z", *cols]
-        return z.repartitionByRange(n, *keys, "__row").sortWithinPartitions(*keys).drop("__z", "__row")
-
-    return table.rewrite(transform, max_records_per_file=max_records_per_file, operation="zorder")
+    n, parts = files or files_for(table, target_bytes), table.snapshot().partition_by
+    return table.rewrite(lambda df: clustered(df, parts, cols, n), max_records_per_file=max_records_per_file, operation="zorder")
+
+
+def clustered(df: DataFrame, partition_by: Sequence[str], cols: Sequence[str], files: int) -> DataFrame:
+    """``df`` laid out for a write in Z-order within its partitions."""
+    z = zorder_frame(df, cols).withColumn("__row", F.xxhash64(*df.columns))
+    keys = [*partition_by, "__z", *cols]
+    return z.repartitionByRange(files, *keys, "__row").sortWithinPartitions(*keys).drop("__z", "__row")
+
+
+def maintain(table: ParquetTable, cols: Sequence[str] = ("Customer_ID", "Product_ID"), target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> str | None:
+    """Compact and cluster what was written since the last call; returns the folder of the rows written anew.
+
+    Of a partitioned table, the partitions with new files are written anew and the others stay.
+    Of another table, new files are, together with small ones of earlier calls. The commit
+    records what has been maintained, so with nothing new this does nothing and returns None."""
+    done, parts = table.recorded(MAINTAINED), table.parts()
+    new = {p for p in parts if p.split("/")[0] not in done}
+    if not new:
+        return None
+    if table.snapshot().partition_by:
+        touched = {table.partition_of(p) for p in new}
+        taken = [p for p in parts if table.partition_of(p) in touched]
+    else:
+        taken = [p for p in parts if p in new or table.bytes_of([p]) < target_bytes / 2]
+    files = max(1, math.ceil(table.bytes_of(taken) / target_bytes))
+    return table.rewrite_parts(taken, lambda df: clustered(df, table.snapshot().partition_by, cols, files), MAINTAINED)
+
+
+#: Property of a table that lists the folders written by ``maintain``.
+MAINTAINED = "maintained"

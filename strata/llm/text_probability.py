@@ -1,16 +1,16 @@
 """Score texts by how probable a language model finds them, learned from the texts themselves.
 
-The model predicts a text bit by bit. For each bit, several predictors look up how often
-the bit was 1 after the same context: the last 2 to 5 bytes, or the word so far. Every
-context has counts of its own, in a table that grows with the texts. The predictions are
-combined in the logistic domain with weights that a gate selects by how well the word so far
-is known, and a last table corrects the result where it was wrong before. Weights and
-corrections are learned from all documents in a few rounds over that table, each occurrence
-taken out of the counts that predict it. After that the model stands still, so that a text
-has the same score wherever and whenever it is scored.
-
-What a byte costs depends on its contexts alone. So each distinct byte in its contexts (a
-case) is counted, learned from and priced once, however often it occurs.
+The model reads a text word by word and predicts each word bit by bit. Frequent words have a
+code of their own; the others follow an escape code and are spelled in bytes. For each bit, several
+predictors look up how often the bit was 1 after the same context: anywhere, or after the
+word before, and when spelling after the last one, two or three bytes. Their predictions are combined in
+the logistic domain with weights that a gate selects by how well the context is known. Each task
+learns the weights online, from one block of bits after the other, and Spark averages them. Then the model
+stands still, so that a text has the same score wherever and whenever it is scored.
+
+The counts of pairs of words grow with the texts and stay distributed: what a word costs after
+another is computed once for each pair that occurs, however often, and joined to the texts. Every
+task holds only the most frequent pairs and words, and the counts for spelling, whose size is fixed.
 
 Texts are read as words: runs of characters other than ASCII white space, A to Z as a to z,
 with one end after the last word. Beside the model's score stands that of a plain word-count
@@ -19,328 +19,317 @@ model with add-one smoothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import map_batches, pieces, sent_if_small, texts_of
+from strata.llm.batches import map_batches, pieces, text_bytes, texts_of
+from strata.llm.count_tables import COUNTS_SCHEMA, counts_of_task, summed_counts
 from strata.llm.languages import fold
-from strata.llm.words import hashes_between, mixed, word_hashes
+from strata.llm.words import hashes_between, mixed, word_edges, word_hashes
 from strata.session import fresh_folder
 
-#: Contexts: that many bytes before, or the word so far (0).
-CONTEXTS = (2, 3, 4, 5, 0)
-#: Classes of how often the word so far was seen, each four times the one before.
-GATES = 8
-#: Rounds in which the weights are learned.
-ROUNDS = 6
-#: Words with the greatest counts that every task holds; the others are joined.
-COMMON_WORDS = 1 << 20
-#: Slots (as a power of 2) for the costs of the most frequent cases that every task holds; the others are joined.
-COST_BITS = 22
+#: Words that get a code of their own, at most; the others are spelled.
+CODED_WORDS = 1 << 18
+#: Bits of the longest code, and bits that hold the number of a word.
+CODE_BITS, ID_BITS = 22, 19
+#: Words and pairs with the greatest counts that every task holds; the others are joined.
+COMMON_WORDS, COMMON_PAIRS = 1 << 19, 1 << 19
+#: Slots for the counts of each context used in spelling.
+SPELLING_SLOTS = 1 << 18
 #: The end of a text among the word hashes.
 _END = 0
-_COUNT_BYTES = 2 << 20
-_WIDTH = max(CONTEXTS) + 1
+_PIECE_BYTES = 4 << 20
+
+
+class Mixer:
+    """Weights that combine the log-odds of several predictors, by gate.
+
+    All log-odds are those of what the bit was, so that the probability given to it is the
+    logistic function of their weighted sum."""
+
+    def __init__(self, gates: int, predictors: int):
+        self.weights = np.full((gates, predictors), 1.0 / predictors)
+        self.precision = np.tile(np.eye(predictors) * 4, (gates, 1, 1))
+
+    def odds(self, inputs: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
+        return sum(self.weights[gate, i] * x for i, x in enumerate(inputs))
+
+    def learn(self, inputs: list[np.ndarray], gate: np.ndarray, often: np.ndarray | float = 1.0) -> None:
+        """Move the weights by one online Newton step towards what a block of bits was."""
+        gates, n = self.weights.shape
+        right = 1 / (1 + np.exp(-np.clip(self.odds(inputs, gate), -30, 30)))
+        slope, bend = often * (1 - right), often * right * (1 - right)
+        slopes = np.stack([np.bincount(gate, slope * x, gates) for x in inputs], axis=1)
+        for i in range(n):
+            for j in range(i + 1):
+                total = np.bincount(gate, bend * inputs[i] * inputs[j], gates)
+                self.precision[:, i, j] += total
+                if i != j:
+                    self.precision[:, j, i] += total
+        self.weights = np.clip(self.weights + np.linalg.solve(self.precision, slopes[:, :, None])[:, :, 0], -1, 3)
+
+    def packed(self) -> pa.RecordBatch:
+        """What :func:`averaged` needs of one task."""
+        sums = np.concatenate([self.precision.ravel(), np.einsum("gij,gj->gi", self.precision, self.weights).ravel()])
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
+
+
+def averaged(parts: DataFrame, gates: int, predictors: int) -> Mixer:
+    """The mean of the weights of all tasks, each weighted by how much the task knows about it."""
+    total = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    mixer = Mixer(gates, predictors)
+    if total.num_rows:
+        sums = np.zeros(gates * predictors * (predictors + 1))
+        sums[total["place"].to_numpy()] = total["value"].to_numpy()
+        mixer.precision, right = sums[: gates * predictors**2].reshape(gates, predictors, predictors), sums[gates * predictors**2 :].reshape(gates, predictors)
+        mixer.weights = np.linalg.solve(mixer.precision, right[:, :, None])[:, :, 0]
+    return mixer
+
+
+# --- words by their codes ---------------------------------------------------------
+
+
+def node_counts(paths: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """For each row of sorted ``paths``, the sum of ``often`` over the rows with the same one."""
+    if not len(paths):
+        return np.zeros(0)
+    starts = np.flatnonzero(np.append(True, paths[1:] != paths[:-1]))
+    return np.repeat(np.add.reduceat(often, starts), np.diff(np.append(starts, len(paths))))
 
 
 @dataclass
-class Streams:
-    """The bytes of several texts as the model reads them, one text after another.
+class Vocabulary:
+    """The coded words, numbered by their hashes in ascending order; the last number is the escape.
 
-    ``windows`` holds each byte with the five before it as one number, ``words`` the hash of
-    the word before it (0 at its start), ``lengths`` the number of bytes of each text."""
+    A word's code is as many of the first bits of ``places`` as ``lengths`` says. Frequent
+    words have short codes, and none begins with another."""
 
-    windows: np.ndarray
-    words: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
     lengths: np.ndarray
 
     @staticmethod
-    def of(texts: list[str]) -> Streams:
-        streams = [b" ".join(t.encode().lower().split()) + b"\n" for t in texts]
-        gap = b"\0" * (_WIDTH - 1)
-        data = np.frombuffer(gap + gap.join(streams), dtype=np.uint8)
-        lengths = np.array([len(s) for s in streams], dtype=np.int64)
-        starts = len(gap) * np.arange(1, len(streams) + 1) + np.cumsum(lengths) - lengths
-        windows = data.astype(np.uint64)
-        for size in (1, 2):  # two bytes, then four
-            windows[size:] |= windows[:-size] << np.uint64(8 * size)
-        wide = windows.copy()
-        wide[4:] |= windows[:-4] << np.uint64(32)
-        opens = np.zeros(len(data), dtype=np.int64)
-        spaces = np.flatnonzero(data == 32) + 1
-        opens[spaces], opens[starts] = spaces, starts
-        opens = np.maximum.accumulate(opens)
-        inside = np.ones(len(data), dtype=bool)
-        inside[(starts[:, None] - np.arange(1, _WIDTH)).ravel()] = False
-        at = np.flatnonzero(inside)
-        opens = opens[at]
-        words = np.where(opens < at, hashes_between(data, opens, np.maximum(at - 1, opens)), np.uint64(0))
-        return Streams(wide[at] & np.uint64((1 << 8 * _WIDTH) - 1), words, lengths)
-
-    def keys(self) -> np.ndarray:
-        """A hash of all that the cost of a byte depends on."""
-        return case_keys(self.windows, self.words)
-
-
-def case_keys(windows: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mixed(windows ^ words)
-
-
-class _Tally:
-    """Counts of cases. Those seen again soon are added up in a table of fixed size; what has to leave it is returned."""
-
-    def __init__(self, bits: int = 21):
-        self.shift = np.uint64(64 - bits)
-        self.keys, self.windows, self.words = (np.zeros(1 << bits, dtype=np.uint64) for _ in range(3))
-        self.counts = np.zeros((2, 1 << bits), dtype=np.int64)  # learned from, and all
-
-    def _rows(self, *columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["window", "word", "count", "seen"])
-
-    def add(self, streams: Streams, learned: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys = streams.keys()
-        slots = (keys >> self.shift).astype(np.int64)
-        known = self.keys[slots] == keys
-        np.add.at(self.counts[0], slots[known], learned[known])
-        np.add.at(self.counts[1], slots[known], 1)
-        new = np.flatnonzero(~known)
-        if len(new):
-            distinct, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
-            counts = np.stack([np.bincount(which, learned[new]), np.bincount(which)]).astype(np.int64)
-            slots, first = (distinct >> self.shift).astype(np.int64), new[first]
-            last = np.append(slots[1:] != slots[:-1], True)
-            yield self._rows(streams.windows[first[~last]], streams.words[first[~last]], *counts[:, ~last])
-            at = slots[last]
-            yield self._held(at[self.counts[1][at] > 0])
-            self.keys[at], self.windows[at], self.words[at] = distinct[last], streams.windows[first[last]], streams.words[first[last]]
-            self.counts[:, at] = counts[:, last]
-
-    def _held(self, at: np.ndarray) -> pa.RecordBatch:
-        return self._rows(self.windows[at], self.words[at], *self.counts[:, at])
-
-    def rest(self) -> pa.RecordBatch:
-        return self._held(np.flatnonzero(self.counts[1]))
-
-
-def path_counts(context: np.ndarray, byte: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """For each row, how often its context was followed by a byte with the same first 0 to 8 bits."""
-    order = np.lexsort((byte, context))
-    context, byte, count = context[order], byte[order], count[order]
-    out = np.empty((len(order), 9), dtype=np.uint32)
-    for bits in range(9 if len(order) else 0):
-        path = byte >> (8 - bits)
-        starts = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (path[1:] != path[:-1])))
-        sums = np.minimum(np.add.reduceat(count, starts), 2**32 - 1)
-        out[order, bits] = np.repeat(sums, np.diff(np.append(starts, len(order))))
-    return out
-
-
-def _packed(counts: np.ndarray) -> pa.Array:
-    """Rows of counts as a binary column."""
-    offsets = np.arange(len(counts) + 1, dtype=np.int32) * (counts[:1].nbytes if len(counts) else 0)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(counts))])
-
-
-def _unpacked(column: pa.Array, contexts: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, contexts, 9)
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The rows of batches sorted by ``key``, cut only where the key changes."""
-    held: list[pa.RecordBatch] = []
+    def of(hashes: np.ndarray, counts: np.ndarray, escapes: int) -> Vocabulary:
+        order = np.argsort(hashes)
+        often = np.append(counts[order], escapes).astype(np.float64)
+        share = 0.75 * (often + 1) / (often + 1).sum() + 0.25 / len(often)
+        places = ((np.cumsum(share) - share / 2) * (1 << CODE_BITS)).astype(np.int64)
+        return Vocabulary(hashes[order], often, places, np.minimum(np.ceil(-np.log2(share)).astype(np.int64) + 1, CODE_BITS))
+
+    def ids(self, words: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == words, at, len(self.hashes))
+
+    def chances(self) -> np.ndarray:
+        """By bit and word: how likely the code's next bit is, whatever came before."""
+        now, out = node_counts(self.places >> CODE_BITS, self.counts), np.empty((CODE_BITS, len(self.counts)), dtype=np.float32)
+        for bit in range(CODE_BITS):
+            following = node_counts(self.places >> (CODE_BITS - bit - 1), self.counts)
+            out[bit] = (following + 0.5) / (now + 1)
+            now = following
+        return out
+
+
+def learned_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Codes for the words that occur more than once; the end of texts always has one."""
+    found = _common(counts.where(f"count > 1 AND word <> {_END}"), "count", CODED_WORDS)
+    total, ends = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("word") == _END, F.col("count"))), F.lit(0))).first()
+    words, often = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    return Vocabulary.of(np.append(words, np.uint64(_END)), np.append(often, ends), total - ends - int(often.sum()))
 
-    def joined() -> Iterator[pa.RecordBatch]:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = batch.column(key).to_numpy()
-        start = int(np.searchsorted(values, values[-1]))
-        if start:
-            held.append(batch.slice(0, start))
-        if held and (start or held[-1].column(key)[-1].as_py() != values[0]):
-            yield from joined()
-            held = []
-        held.append(batch.slice(start))
-    if held:
-        yield from joined()
+def pairs_of(words: np.ndarray, rows: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Each word of several texts, and each end, together with the word before it, as one number."""
+    end = int(vocabulary.ids(np.array([_END], dtype=np.uint64))[0])
+    ids = np.full(len(words) + len(rows) - 1, end, dtype=np.int64)
+    ids[np.arange(len(words)) + np.repeat(np.arange(len(rows) - 1), np.diff(rows))] = vocabulary.ids(words)
+    return np.append(end, ids[:-1]) << ID_BITS | ids if len(ids) else ids
 
 
-def _with_path_counts(cases: DataFrame, context: Column, name: str) -> DataFrame:
-    """Add the counts of one context, which are made once for each context and byte and then joined."""
-    cases = cases.withColumns({"context": context, "byte": F.col("window").bitwiseAND(F.lit(255))})
-    pairs = cases.groupBy("context", "byte").agg(F.sum("count").alias("count"))
+def count_pairs(documents: DataFrame, learned: Column, vocabulary: Vocabulary) -> DataFrame:
+    """``pair``, ``count`` (occurrences in learned documents) and ``seen`` (in all) of every pair of words."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, "context"):
-            counts = path_counts(*(batch.column(c).to_numpy() for c in ("context", "byte", "count")))
-            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("byte"), _packed(counts)], ["context", "byte", name])
-
-    path = fresh_folder(cases.sparkSession, "context-counts")
-    map_batches(pairs.repartition("context").sortWithinPartitions("context"), run, f"context long, byte long, {name} binary").write.parquet(path)
-    return cases.join(sent_if_small(cases.sparkSession.read.parquet(path)), ["context", "byte"]).drop("context", "byte")
-
-
-def count_cases(documents: DataFrame, learned: Column) -> DataFrame:
-    """Every distinct byte in its contexts, with the counts of these contexts in the documents that are ``learned``.
+        for batch in pieces(batches, _PIECE_BYTES):
+            words, rows = word_hashes(batch.column("text"))
+            pairs = pairs_of(words, rows, shared.value)
+            known = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), np.diff(rows) + 1)
+            pairs, often = np.unique(pairs << 1 | known, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 1), pa.array(often * (pairs & 1)), pa.array(often)], ["pair", "count", "seen"])
 
-    Returns ``key``, ``byte``, ``count`` (occurrences in learned documents), ``seen`` (in
-    all) and ``counts``, the counts of :func:`path_counts` for each of ``CONTEXTS``."""
+    found = map_batches(texts_of(documents.withColumn("learned", learned), "learned"), run, "pair long, count long, seen long")
+    return found.groupBy("pair").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _Tally()
-        for batch in pieces(batches):
-            streams = Streams.of(batch.column("text").to_pylist())
-            yield from counts.add(streams, np.repeat(batch.column("learned").to_numpy(zero_copy_only=False).astype(np.int64), streams.lengths))
-        yield counts.rest()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, "three"):
-            window, often = batch.column("window").to_numpy(), batch.column("count").to_numpy()
-            near = [path_counts((window >> 8) & ((1 << 8 * size) - 1), window & 255, often) for size in (3, 4, 5)]
-            two, word = (_unpacked(batch.column(c), 1)[:, 0] for c in ("two", "so_far"))
-            keys = case_keys(window.view(np.uint64), batch.column("word").to_numpy().view(np.uint64))
-            columns = [pa.array(keys.view(np.int64)), pa.array(window & 255), batch.column("count"), batch.column("seen"), _packed(np.stack([two, *near, word], axis=1))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "byte", "count", "seen", "counts"])
-
-    def before(size: int) -> Column:
-        return F.shiftright("window", 8).bitwiseAND(F.lit((1 << 8 * size) - 1))
 
-    spark = documents.sparkSession
-    found = map_batches(texts_of(documents.withColumn("learned", learned), "learned"), tally, "window long, word long, count long, seen long")
-    path = fresh_folder(spark, "byte-cases")
-    found.groupBy("window", "word").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")).write.parquet(path)
-    cases = _with_path_counts(_with_path_counts(spark.read.parquet(path), F.col("word"), "so_far"), before(2), "two")
-    cases = cases.withColumn("three", before(3)).repartition("three").sortWithinPartitions("three")
-    return map_batches(cases, count, "key long, byte long, count long, seen long, counts binary")
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of sorted pairs, cut only where the first word changes (a word has at most ``CODED_WORDS`` followers)."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        first = batch.column("pair").to_numpy() >> ID_BITS
+        if held and held[-1].column("pair")[-1].as_py() >> ID_BITS != first[0]:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+        start = int(np.searchsorted(first, first[-1]))
+        if start:
+            yield from pa.Table.from_batches([*held, batch.slice(0, start)]).combine_chunks().to_batches()
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-@dataclass
-class MixingModel:
-    """Weights by gate; corrections by gate and probability."""
+PAIR_GATES, PAIR_PREDICTORS = 48, 3
 
-    weights: np.ndarray = field(default_factory=lambda: np.full((8 * GATES, len(CONTEXTS)), 0.35))
-    corrections: np.ndarray = field(default_factory=lambda: np.tile(np.linspace(-8, 8, 33), (8 * GATES, 1)))
 
-    def mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("ij,ij->i", inputs, self.weights[gate]), -7.99, 7.99)
+def pair_bits(pairs: np.ndarray, often: np.ndarray, vocabulary: Vocabulary, chances: np.ndarray, own: int = 0) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+    """For each bit of the codes: the rows that have it, the predictors' log-odds, and the gate.
 
-    def corrected(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """Log-odds halfway between the mixture and its correction."""
-        place = (odds + 8) * 2
-        low = place.astype(np.int64)
-        part = place - low
-        return (odds + self.corrections[gate, low] * (1 - part) + self.corrections[gate, low + 1] * part) / 2
+    ``own`` is taken off the counts that predict a row, so that it does not predict itself."""
+    first, word = pairs >> ID_BITS, pairs & ((1 << ID_BITS) - 1)
+    often, length = often.astype(np.float64), vocabulary.lengths[word]
+    # Two words whose codes begin alike are neighbours here, since places ascend with the numbers.
+    path = first << CODE_BITS | vocabulary.places[word]
+    now = node_counts(first, often)
+    variety = node_counts(first, (often > 0).astype(np.float64)) / np.maximum(now, 1)
+    kind = (variety > 0.1).astype(np.int64) + (variety > 0.3) + (variety > 0.6)
+    for bit in range(CODE_BITS):
+        following = node_counts(path >> (CODE_BITS - bit - 1), often)
+        at = np.flatnonzero(length > bit)
+        if not len(at):
+            return
+        same, other, chance = np.maximum(following[at] - own, 0), now[at] - following[at], np.minimum(chances[bit, word[at]].astype(np.float64), 1 - 1e-7)
+        inputs = [np.log(chance / (1 - chance)), np.log((same + 0.3) / (other + 0.3)), np.log((same + 2 * chance) / (other + 2 * (1 - chance)))]
+        yield at, inputs, np.minimum(np.log2(same + other + 1).astype(np.int64), 11) * 4 + kind[at]
+        now = following
 
-    def costs(self, byte: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each byte."""
-        total = np.zeros(len(byte))
-        for was, inputs, gate in bits_of(byte, counts):
-            total -= np.logaddexp(0, -was * self.corrected(self.mixed(inputs, gate), gate))
-        return total
 
+def learn_pairs(pairs: DataFrame, vocabulary: Vocabulary) -> Mixer:
+    """Learn how to weight the predictors from all pairs in learned documents."""
+    shared = pairs.sparkSession.sparkContext.broadcast(vocabulary)
 
-def bits_of(byte: np.ndarray, counts: np.ndarray, own: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bit of the bytes: what it was (1 or -1), the log-odds of a 1 by each predictor, and the gate.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, chances = Mixer(PAIR_GATES, PAIR_PREDICTORS), shared.value.chances()
+        for batch in _whole_groups(batches):
+            often = batch.column("count").to_numpy()
+            for at, inputs, gate in pair_bits(batch.column("pair").to_numpy(), often, shared.value, chances, own=1):
+                mixer.learn(inputs, gate, often[at])
+        yield mixer.packed()
 
-    ``own`` is taken off the count of what the bit was."""
-    counts = np.maximum(counts.astype(np.float64) - own, 0)
-    for bit in range(8):
-        was = ((byte >> (7 - bit)) & 1) * 2 - 1
-        total, same = counts[:, :, bit], counts[:, :, bit + 1]
-        inputs = np.log((same + 0.05) / (total - same + 0.05)) * (total / (total + 0.2)) * was[:, None]
-        word = total[:, -1]
-        yield was, inputs, np.minimum(np.log2(word + 1).astype(np.int64) // 2 + (word > 0), GATES - 1) * 8 + bit
+    return averaged(map_batches(pairs.where("count > 0").select("pair", "count"), run, "place long, value double"), PAIR_GATES, PAIR_PREDICTORS)
 
 
-def _summed(cases: DataFrame, function: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
-    """Sum over all learned cases of what ``function(sums, byte, count, counts)`` adds to ``sums``, an array of ``shape``."""
+def price_pairs(pairs: DataFrame, vocabulary: Vocabulary, mixer: Mixer) -> DataFrame:
+    """``pair``, ``seen`` and ``cost``, the natural logarithm of the second word's probability after the first."""
+    shared = pairs.sparkSession.sparkContext.broadcast((vocabulary, mixer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            function(sums, batch.column("byte").to_numpy(), batch.column("count").to_numpy(), _unpacked(batch.column("counts"), len(CONTEXTS)))
-        at = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums.ravel()[at])], ["place", "value"])
-
-    found = map_batches(cases.where("count > 0").select("byte", "count", "counts"), run, "place long, value double")
-    total = found.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros(int(np.prod(shape)))
-    sums[total["place"].to_numpy()] = total["value"].to_numpy()
-    return sums.reshape(shape)
-
-
-def slopes(cases: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """By gate: the cost of all learned bits with these weights, its first and its second derivatives."""
-    n = len(CONTEXTS)
-
-    def add(sums: np.ndarray, byte: np.ndarray, count: np.ndarray, counts: np.ndarray) -> None:
-        for was, inputs, gate in bits_of(byte, counts, own=1):
-            for g in np.unique(gate):
-                at = gate == g
-                x, often = inputs[at] * was[at, None], count[at]
-                odds = x @ weights[g]
-                wrong = np.exp(-np.logaddexp(0, odds))
-                sums[g, 0] += often @ np.logaddexp(0, -odds)
-                sums[g, 1 : n + 1] -= (often * wrong) @ x
-                sums[g, n + 1 :] += (x.T @ (x * (often * wrong * (1 - wrong))[:, None])).ravel()
-
-    return _summed(cases, add, (8 * GATES, 1 + n + n * n))
-
-
-def outcomes(cases: DataFrame, model: MixingModel) -> np.ndarray:
-    """Zeros and ones among all learned bits, by gate and mixed probability."""
-
-    def add(sums: np.ndarray, byte: np.ndarray, count: np.ndarray, counts: np.ndarray) -> None:
-        for was, inputs, gate in bits_of(byte, counts, own=1):
-            place = np.rint((model.mixed(inputs, gate) + 8) * 2).astype(np.int64)
-            np.add.at(sums, ((was + 1) // 2, gate, place), count)
-
-    return _summed(cases, add, (2, *model.corrections.shape))
-
-
-def train(cases: DataFrame) -> MixingModel:
-    """Learn weights by Newton's method, then corrections, from all learned cases."""
-    model, n = MixingModel(), len(CONTEXTS)
-    start, trial, step = model.weights.copy(), model.weights.copy(), np.zeros_like(model.weights)
-    least = np.full(len(start), np.inf)
-    for _ in range(ROUNDS):
-        sums, off = slopes(cases, trial), trial - start  # being far from the start costs a little, which settles rare gates
-        cost = sums[:, 0] + (off**2).sum(axis=1) / 2
-        better = cost <= least
-        least[better], model.weights[better] = cost[better], trial[better]
-        second = sums[:, n + 1 :].reshape(-1, n, n) + np.eye(n)
-        newton = -np.linalg.solve(second, (sums[:, 1 : n + 1] + off)[:, :, None])[:, :, 0]
-        step = np.where(better[:, None], newton, step / 2)
-        trial = model.weights + step
-    zeros, ones = outcomes(cases, model)
-    expected = 1 / (1 + np.exp(-model.corrections))
-    model.corrections = np.clip(np.log((ones + 4 * expected) / (zeros + 4 * (1 - expected))), -12, 12)
-    return model
-
-
-def price_cases(cases: DataFrame, model: MixingModel) -> DataFrame:
-    """``key``, ``seen`` and ``cost`` of every case."""
+        vocabulary, mixer = shared.value
+        chances = vocabulary.chances()
+        for batch in _whole_groups(batches):
+            cost = np.zeros(batch.num_rows)
+            for at, inputs, gate in pair_bits(batch.column("pair").to_numpy(), batch.column("count").to_numpy(), vocabulary, chances):
+                cost[at] -= np.logaddexp(0, -mixer.odds(inputs, gate))
+            yield pa.RecordBatch.from_arrays([batch.column("pair"), batch.column("seen"), pa.array(cost)], ["pair", "seen", "cost"])
+
+    return map_batches(pairs, run, "pair long, seen long, cost double")
+
+
+# --- spelled words ------------------------------------------------------------------
+
+SPELLING_GATES, SPELLING_PREDICTORS = 8 * 8, 3
+
+
+def letters_of(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some words, each closed by a space, with the three before each in the same word as one number; and where each word starts."""
+    sizes = last - first + 2
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) - np.repeat(starts, sizes)
+    letters = data[np.minimum(np.repeat(first, sizes) + place, len(data) - 1)].astype(np.int64)
+    letters += 32 * ((letters >= 65) & (letters <= 90))
+    letters[starts + sizes - 1] = 32
+    known = letters.copy()
+    for back in (1, 2, 3):
+        known[back:] |= np.where(place[back:] >= back, letters[:-back], 0) << 8 * back
+    return known, starts
+
+
+class Speller:
+    """Predicts the bytes of words bit by bit, from how often each bit was 1 after one, two and three bytes."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros((3 * SPELLING_SLOTS, 2), dtype=np.float32)
+        self.mixer = Mixer(SPELLING_GATES, SPELLING_PREDICTORS)
+
+    def bits(self, known: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, list[np.ndarray], np.ndarray]]:
+        """For each of the eight bits: the counts' slots, the bits, the predictors' log-odds, and the gate."""
+        letter, before = known & 255, known >> 8
+        contexts = [mixed(((before & ((1 << 8 * size) - 1)) << 2 | size).astype(np.uint64)) for size in (1, 2, 3)]
+        for bit in range(8):
+            node, was = (1 << bit | letter >> (8 - bit)).astype(np.uint64), letter >> (7 - bit) & 1
+            slots = [((c + node * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64) + i * SPELLING_SLOTS for i, c in enumerate(contexts)]
+            pairs = [(self.counts[s, was], self.counts[s, 1 - was]) for s in slots]
+            inputs = [np.log((same + 0.1) / (other + 0.1)) for same, other in pairs]
+            yield slots, was, inputs, np.minimum(np.log2(pairs[2][0] + pairs[2][1] + 1).astype(np.int64), 7) * 8 + bit
+
+    def learn(self, known: np.ndarray, block: int = 1 << 15) -> None:
+        """Predict the letters in blocks, move the weights by what they were, and count them."""
+        for start in range(0, len(known), block):
+            for slots, was, inputs, gate in self.bits(known[start : start + block]):
+                self.mixer.learn(inputs, gate)
+                for s in slots:
+                    np.add.at(self.counts.reshape(-1), s * 2 + was, 1)
+
+    def costs(self, known: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each word's probability."""
+        if not len(starts):
+            return np.zeros(0)
+        cost = np.zeros(len(known))
+        for _, _, inputs, gate in self.bits(known):
+            cost -= np.logaddexp(0, -self.mixer.odds(inputs, gate))
+        return np.add.reduceat(cost, starts)
+
+
+def learn_spelling(documents: DataFrame, vocabulary: Vocabulary) -> Speller:
+    """Learn to spell from the words without a code in all ``documents``."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cost = model.costs(batch.column("byte").to_numpy(), _unpacked(batch.column("counts"), len(CONTEXTS)))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("seen"), pa.array(cost)], ["key", "seen", "cost"])
+        speller = Speller()
+        for batch in pieces(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            first, last, _ = word_edges(data, offsets)
+            spelled = np.flatnonzero(shared.value.ids(hashes_between(data, first, last)) == len(shared.value.hashes))
+            speller.learn(letters_of(data, first[spelled], last[spelled])[0])
+        counts, weights = counts_of_task(speller.counts.ravel().astype(np.int64)), speller.mixer.packed()
+        for batch, missing in ((counts, ("place", "value")), (weights, ("part", "counts"))):
+            kinds = {"part": pa.int32(), "counts": pa.binary(), "place": pa.int64(), "value": pa.float64()}
+            yield pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, t) if c in missing else batch.column(c) for c, t in kinds.items()], list(kinds))
 
-    return map_batches(cases.select("key", "byte", "seen", "counts"), run, "key long, seen long, cost double")
+    path = fresh_folder(documents.sparkSession, "spelling")
+    map_batches(texts_of(documents), run, f"{COUNTS_SCHEMA}, place long, value double").write.parquet(path)
+    found, speller = documents.sparkSession.read.parquet(path), Speller()
+    speller.counts = summed_counts(found.where("part IS NOT NULL").select("part", "counts"), speller.counts.size).reshape(-1, 2).astype(np.float32)
+    speller.mixer = averaged(found.where("place IS NOT NULL").select("place", "value"), SPELLING_GATES, SPELLING_PREDICTORS)
+    return speller
+
+
+# --- scores ---------------------------------------------------------------------------
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
     """Hash and count of every word of all documents, and of the ends of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, _COUNT_BYTES):
+        for batch in pieces(batches, _PIECE_BYTES):
             ends = np.full(batch.num_rows, _END, dtype=np.uint64)
             words, counts = np.unique(np.concatenate([word_hashes(batch.column("text"))[0], ends]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
@@ -360,68 +349,72 @@ def _common(rows: DataFrame, often: str, limit: int) -> pa.Table:
     return rows.where(F.col(often) >= 2**least).toArrow()
 
 
-def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (ascending) and counts of the most frequent words."""
-    found = _common(counts, "count", COMMON_WORDS)
-    words, often = found["word"].to_numpy().view(np.uint64), found["count"].to_numpy()
-    order = np.argsort(words)
-    return words[order], often[order]
+def _common_values(rows: DataFrame, key: str, often: str, value: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (ascending) and values of the most frequent rows."""
+    found = _common(rows, often, limit)
+    order = np.argsort(found[key].to_numpy())
+    return found[key].to_numpy()[order], found[value].to_numpy()[order]
 
 
-def _common_costs(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and costs of the most frequent cases by slot, the first bits of the key; of several for a slot, the most frequent."""
-    found = _common(costs, "seen", 1 << COST_BITS)
-    order = np.lexsort((found["key"].to_numpy(), found["seen"].to_numpy()))
-    key, cost = found["key"].to_numpy().view(np.uint64)[order], found["cost"].to_numpy()[order]
-    slots = key >> np.uint64(64 - COST_BITS)
-    keys, values = np.zeros(1 << COST_BITS, dtype=np.uint64), np.zeros(1 << COST_BITS)
-    keys[slots], values[slots] = key, cost
-    return keys, values
+def _looked_up(keys: np.ndarray, held: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is held, and its value or 0."""
+    if not len(held[0]):
+        return np.zeros(len(keys), dtype=bool), np.zeros(len(keys))
+    at = np.minimum(np.searchsorted(held[0], keys), len(held[0]) - 1)
+    found = held[0][at] == keys
+    return found, np.where(found, held[1][at], 0)
 
 
-def score_documents(documents: DataFrame, costs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Score every document with both models, by the costs of all cases and the counts of words.
+def _listed(keys: np.ndarray, rows: np.ndarray, n: int) -> pa.ListArray:
+    """The keys of each of ``n`` rows as a list; ``rows`` ascends."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)), pa.array(keys))
+
+
+def score_documents(documents: DataFrame, costs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, speller: Speller) -> DataFrame:
+    """Score every document with both models.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens with a count),
     ``train_tokens``, ``base_score`` and ``score``, both as log10 of the probability. NULL
     or empty text is only an end; repeated rows are scored each; other columns are ignored."""
     spark = documents.sparkSession
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    shared = spark.sparkContext.broadcast((*_common_costs(costs), *_common_words(counts)))
+    words, pairs = _common_values(counts, "word", "count", "count", COMMON_WORDS), _common_values(costs, "pair", "seen", "cost", COMMON_PAIRS)
+    shared = spark.sparkContext.broadcast((vocabulary, speller, words, pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values, common, often = shared.value
+        vocabulary, speller, common_words, common_pairs = shared.value
         for batch in pieces(batches):
             n = batch.num_rows
-            streams = Streams.of(batch.column("text").to_pylist())
-            cases = streams.keys()
-            slots = cases >> np.uint64(64 - COST_BITS)
-            held = keys[slots] == cases
-            score = np.add.reduceat(np.where(held, values[slots], 0), np.cumsum(streams.lengths) - streams.lengths)
-            ends = np.append(0, np.cumsum(np.add.reduceat((~held).astype(np.int32), np.cumsum(streams.lengths) - streams.lengths)))
-            rare_cases = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(cases[~held].view(np.int64)))
-            words, rows = word_hashes(batch.column("text"))
-            row = np.concatenate([np.repeat(np.arange(n), np.diff(rows)), np.arange(n)])
-            words, which = np.unique(np.concatenate([words, np.full(n, _END, dtype=np.uint64)]), return_inverse=True)
-            at = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-            found = common[at] == words if len(common) else np.zeros(len(words), dtype=bool)
-            count = np.where(found, often[at] if len(common) else 0, 0)
-            sums = np.bincount(row, np.log10(count + 1.0)[which], n)
-            rare = np.flatnonzero(~found[which])
-            rare = rare[np.argsort(row[rare], kind="stable")]
-            lists = pa.ListArray.from_arrays(np.searchsorted(row[rare], np.arange(n + 1)).astype(np.int32), pa.array(words[which[rare]].view(np.int64)))
-            columns = [batch.column("doc_id"), batch.column("row"), pa.array(np.diff(rows) + 1), pa.array(np.bincount(row, found[which], n).astype(np.int64)), pa.array(sums), pa.array(score), lists, rare_cases]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_common", "sum", "score", "rare", "rare_cases"])
+            data, offsets = text_bytes(batch.column("text"))
+            first, last, rows = word_edges(data, offsets)
+            words = hashes_between(data, first, last)
+            text = np.repeat(np.arange(n), np.diff(rows) + 1)  # of each token, ends included
+            pairs = pairs_of(words, rows, vocabulary)
+            held, cost = _looked_up(pairs, common_pairs)
+            score, pair_lists = np.bincount(text, cost, n), _listed(pairs[~held], text[~held], n)
+            tokens = np.full(len(pairs), _END, dtype=np.uint64)
+            places = np.arange(len(words)) + np.repeat(np.arange(n), np.diff(rows))
+            tokens[places] = words
+            spelled = np.flatnonzero((pairs & ((1 << ID_BITS) - 1))[places] == len(vocabulary.hashes))
+            _, once, which = np.unique(words[spelled], return_index=True, return_inverse=True)
+            spelling = speller.costs(*letters_of(data, first[spelled[once]], last[spelled[once]]))
+            score += np.bincount(text[places[spelled]], spelling[which], n)
+            held, often = _looked_up(tokens.view(np.int64), common_words)
+            lists = _listed(tokens[~held].view(np.int64), text[~held], n)
+            sums = np.bincount(text, np.log10(often + 1.0), n)
+            known = np.bincount(text, held, n).astype(np.int64)
+            columns = [batch.column("doc_id"), batch.column("row"), pa.array(np.diff(rows) + 1), pa.array(known), pa.array(sums), pa.array(score), lists, pair_lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_common", "sum", "score", "rare", "rare_pairs"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     path = fresh_folder(spark, "scored-texts")
     numbered = texts_of(documents.withColumn("row", F.monotonically_increasing_id()), "doc_id", "row")
-    map_batches(numbered, run, f"doc_id {kind}, row long, n_tokens long, n_common long, sum double, score double, rare array<long>, rare_cases array<long>").write.parquet(path)
+    map_batches(numbered, run, f"doc_id {kind}, row long, n_tokens long, n_common long, sum double, score double, rare array<long>, rare_pairs array<long>").write.parquet(path)
     scored = spark.read.parquet(path)
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
-    priced = scored.select("row", F.explode("rare_cases").alias("key")).join(costs, "key").groupBy("row").agg(F.sum("cost").alias("rare_cost"))
-    joined = scored.drop("rare", "rare_cases").join(rare, "row", "left").join(priced, "row", "left").fillna(0, ["n_rare", "rare_sum", "rare_cost"])
+    priced = scored.select("row", F.explode("rare_pairs").alias("pair")).join(costs, "pair").groupBy("row").agg(F.sum("cost").alias("rare_cost"))
+    joined = scored.drop("rare", "rare_pairs").join(rare, "row", "left").join(priced, "row", "left").fillna(0, ["n_rare", "rare_sum", "rare_cost"])
     base = F.col("sum") + F.col("rare_sum") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return joined.select("doc_id", "n_tokens", (F.col("n_common") + F.col("n_rare")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), ((F.col("score") + F.col("rare_cost")) / np.log(10)).alias("score"))
 
@@ -432,10 +425,13 @@ def text_probabilities(documents: DataFrame) -> DataFrame:
     Adds ``held_out`` (whether the row is in that fold) to the columns of :func:`score_documents`."""
     spark = documents.sparkSession
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
-    words, cases, costs = (fresh_folder(spark, name) for name in ("word-counts", "counted-cases", "case-costs"))
+    words, counted, costs = (fresh_folder(spark, name) for name in ("word-counts", "word-pairs", "pair-costs"))
     word_counts(documents.where(~held_out)).write.parquet(words)
-    count_cases(documents, ~held_out).write.option("compression", "zstd").parquet(cases)
-    counted = spark.read.parquet(cases)
-    price_cases(counted, train(counted)).write.parquet(costs)
-    scored = score_documents(documents, spark.read.parquet(costs), spark.read.parquet(words))
+    counts = spark.read.parquet(words)
+    vocabulary = learned_vocabulary(counts)
+    speller = learn_spelling(documents.where(~held_out), vocabulary)
+    count_pairs(documents, ~held_out, vocabulary).write.parquet(counted)
+    pairs = spark.read.parquet(counted).repartition(F.shiftright("pair", ID_BITS)).sortWithinPartitions("pair")
+    price_pairs(pairs, vocabulary, learn_pairs(pairs, vocabulary)).write.parquet(costs)
+    scored = score_documents(documents, spark.read.parquet(costs), counts, vocabulary, speller)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

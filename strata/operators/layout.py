@@ -24,6 +24,8 @@ from strata.sources.tables import ParquetTable
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 Z_BITS = 8
+#: Rows that one task sorts and writes; small rows compress so well that a file near the target size can hold far more.
+TASK_ROWS = 2_000_000
 
 
 def files_for(table: ParquetTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
@@ -31,6 +33,11 @@ def files_for(table: ParquetTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES
     return max(1, math.ceil(table.size_bytes() / max(1, target_bytes)))
 
 
+def tasks_for(df: DataFrame, files: int) -> int:
+    """``files``, or more if a task would get over ``TASK_ROWS`` rows. Stored rows are counted from the files' footers."""
+    return max(files, math.ceil(df.count() / TASK_ROWS))
+
+
 def compact(table: ParquetTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES):
     """Rewrite the table into fewer files near ``target_bytes``.
 
@@ -45,7 +52,7 @@ def compact(table: ParquetTable, target_bytes: int = DEFAULT_TARGET_FILE_BYTES):
 
         def transform(df: DataFrame) -> DataFrame:
             spread = F.xxhash64(*[F.col(c) for c in df.columns])
-            return df.repartitionByRange(n, *[F.col(p) for p in snap.partition_by], spread)
+            return df.repartitionByRange(tasks_for(df, n), *[F.col(p) for p in snap.partition_by], spread)
 
         return table.rewrite(transform, operation="compact")
     return table.rewrite(lambda df: df.coalesce(n), operation="compact")
@@ -116,10 +123,10 @@ def zorder(
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str], cols: Sequence[str], files: int) -> DataFrame:
-    """``df`` laid out for a write in Z-order within its partitions."""
+    """``df`` laid out for a write in Z-order within its partitions, in ``files`` tasks or more (see ``tasks_for``)."""
     z = zorder_frame(df, cols).withColumn("__row", F.xxhash64(*df.columns))
     keys = [*partition_by, "__z", *cols]
-    return z.repartitionByRange(files, *keys, "__row").sortWithinPartitions(*keys).drop("__z", "__row")
+    return z.repartitionByRange(tasks_for(df, files), *keys, "__row").sortWithinPartitions(*keys).drop("__z", "__row")
 
 
 def maintain(table: ParquetTable, cols: Sequence[str] = ("Customer_ID", "Product_ID"), target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> str | None:

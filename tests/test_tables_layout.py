@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import layout
 from strata.operators.layout import compact, zorder
 from strata.plans.lakehouse import Lakehouse, write_fact
 from strata.plans.raw_jobs import append_batch
@@ -168,3 +169,14 @@ def test_zorder_splits_a_dominant_pair(spark, scratch_dir):
     zorder(table, ("Customer_ID", "Product_ID"), files=8)
     sizes = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 20_000 and len(sizes) == 8 and max(sizes) < 5_000
+
+
+def test_layout_jobs_bound_the_rows_of_a_task(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 1000)
+    rows = spark.range(4000).select(F.lit(1).alias("day"), F.col("id").alias("Customer_ID"), (F.col("id") % 10).alias("Product_ID"))
+    for number, job in enumerate((compact, zorder)):
+        table = ParquetTable(spark, f"{scratch_dir}/{number}")
+        table.overwrite(rows.coalesce(1), ["day"])
+        job(table)
+        assert len(table.data_files()) >= 3
+        assert bag(table.read()) == bag(rows)

@@ -168,3 +168,12 @@ def test_merge_rows_update_insert_keep_and_ambiguity(spark):
     twice = source.unionByName(spark.createDataFrame([(1, "Z", 40)], "k long, v string, ts long"))
     with pytest.raises(Exception, match="ambiguous merge"):
         merge_rows(target, twice, ["k"], None, {"v": lambda t, s: s("v")}, {}).collect()
+
+
+def test_changes_are_merged_without_a_broadcast(spark):
+    from strata.operators import scd
+
+    now = "timestamp'2025-01-01'"
+    dim = spark.range(5).selectExpr("id as Customer_ID", "'a' as Customer_Location", f"{now} as valid_from", f"{now} as valid_to", "id > 1 as is_current")
+    updates = spark.range(5).selectExpr("id as Customer_ID", "'b' as Customer_Location", f"{now} as update_ts")
+    assert "Broadcast" not in scd.scd2_change_rows(dim, updates)._jdf.queryExecution().toString()

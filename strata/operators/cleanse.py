@@ -62,11 +62,13 @@ def impute_median(
     """Fill NULLs of ``col`` with the median of its group, computed over ``df``
     itself (repeats included). A NULL key never matches, so its value stays NULL.
 
-    The median table has one row per key; Spark broadcasts it when its
-    estimated size is under the broadcast threshold and shuffles otherwise.
+    The medians pass through a shuffle of their own, so that Spark knows their real
+    size before it joins them: it broadcasts them if they are small, and can split
+    the rows of a frequent key over several tasks if not. Estimates are far too
+    high for a table of medians, and would bring each key's rows into one task.
     """
     keys = _cols(by)
-    medians = group_median(df, keys, col, accuracy, out="__median")
+    medians = group_median(df, keys, col, accuracy, out="__median").hint("rebalance")
     return (
         df.join(medians, on=keys, how="left")
         .withColumn(col, F.coalesce(F.col(col), F.col("__median")))

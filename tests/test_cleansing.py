@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.functions.timestamps import matched_layout, parse_timestamp
+from strata.operators.cleanse import impute_median
 from strata.operators.star import daily_fact, date_dimension
 from strata.plans.lakehouse import clean_transactions
 from strata.sources.raw import TXN_RAW_SCHEMA
@@ -132,3 +133,20 @@ def test_silver_does_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, clean_transactions(raw.repartition(1)).collect()), key=str)
     b = sorted(map(tuple, clean_transactions(raw.repartition(7)).collect()), key=str)
     assert a == b
+
+
+def test_rows_of_a_frequent_product_stay_in_many_tasks(spark, scratch_dir):
+    # With a low threshold, a few rows stand for a table whose medians Spark would not broadcast by its estimate.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(0, 40000, 1, 8).select(F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id") % 1000).alias("Product_ID"), F.when(F.col("id") % 7 > 0, F.col("id").cast("double")).alias("Price"))
+        impute_median(rows).withColumn("task", F.spark_partition_id()).write.parquet(scratch_dir)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    filled = spark.read.parquet(scratch_dir)
+    assert filled.where("Price is null").count() == 0 and filled.count() == 40000
+    assert filled.where("Product_ID = 7").select("task").distinct().count() > 1

@@ -177,3 +177,12 @@ def test_changes_are_merged_without_a_broadcast(spark):
     dim = spark.range(5).selectExpr("id as Customer_ID", "'a' as Customer_Location", f"{now} as valid_from", f"{now} as valid_to", "id > 1 as is_current")
     updates = spark.range(5).selectExpr("id as Customer_ID", "'b' as Customer_Location", f"{now} as update_ts")
     assert "Broadcast" not in scd.scd2_change_rows(dim, updates)._jdf.queryExecution().toString()
+
+
+def test_known_keys_are_not_broadcast(spark, scratch_dir):
+    frames(spark)[0].write.parquet(scratch_dir)
+    dim = spark.read.parquet(scratch_dir)
+    versions = spark.createDataFrame([(3, "Ohio", MAR, END, True), (9, "Ohio", MAR, END, True), (None, "Ohio", MAR, END, True)], CUSTOMER_DIM_SCHEMA)
+    unknown = scd.unknown_keys(versions, dim)
+    assert rows(unknown.select("Customer_ID")) == [(9,), (None,)]
+    assert "Broadcast" not in unknown._jdf.queryExecution().toString()

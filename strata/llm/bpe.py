@@ -17,6 +17,7 @@ import functools
 import hashlib
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strata.llm.batches import map_batches, texts_of
+from strata.llm.batches import map_batches, pieces, texts_of
 
 #: Added to the code of a word's last symbol, so that word ends are symbols of their own.
 _END = 0x400
@@ -67,6 +68,7 @@ class WordEndBpe:
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {inner(t): i for t, i in model["vocab"].items() if t not in added}
         self.texts = {i: t for t, i in self.ids.items()}
+        self.sizes = {i: len(t) for i, t in self.texts.items()}
         self.ranks = {(inner(a), inner(b)): rank for rank, (a, b) in enumerate(merges)}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
@@ -115,7 +117,7 @@ class WordEndBpe:
         if whole is not None and self._reached(whole, symbols):
             return [whole]
         greedy = [i for _, i in self.automaton.iter_long(symbols)]
-        if sum(len(self.texts[i]) for i in greedy) == len(symbols) and all(map(self.fits, greedy, greedy[1:])):
+        if sum([self.sizes[i] for i in greedy]) == len(symbols) and all(map(self.fits, greedy, greedy[1:])):
             return greedy
         return self._backtrack(symbols)
 
@@ -124,40 +126,41 @@ class WordEndBpe:
         return self._merged(symbols) == [symbols]
 
     def _backtrack(self, symbols: str) -> list[int]:
-        starts: list[list[int]] = [[] for _ in symbols]
+        sizes, pairs = self.sizes, self.pairs
+        starts: list[list[int]] = [[] for _ in symbols]  # tokens left to try at each position
         for end, token in self.automaton.iter(symbols):
-            starts[end + 1 - len(self.texts[token])].append(token)  # shortest first
+            starts[end + 1 - sizes[token]].append(token)  # shortest first
         failed = bytearray(len(symbols) + 1)
         path: list[int] = []
-        waiting = [starts[0].copy()]  # tokens left to try at each position of the path
         at = 0
         while at < len(symbols):
-            while waiting[-1]:
-                token = waiting[-1].pop()
-                end = at + len(self.texts[token])
-                if not failed[end] and (not path or self.fits(path[-1], token)):
+            left = starts[at]
+            while left:
+                token = left.pop()
+                end = at + sizes[token]
+                if not failed[end] and (not path or pairs.get((path[-1], token)) or self.fits(path[-1], token)):
                     path.append(token)
                     at = end
-                    waiting.append(starts[at].copy() if at < len(symbols) else [])
                     break
             else:
                 failed[at] = 1
-                waiting.pop()
-                at -= len(self.texts[path.pop()])
+                at -= sizes[path.pop()]
         return path
 
     def _piece(self, piece: str) -> bytes:
         """Ids (little-endian 32-bit) of a text without white space."""
         if not piece:
             return b""
-        if max(piece) < _LATIN_END:
+        if piece.isascii() and piece.isprintable():
+            words = self.split.findall(piece.lower())  # these characters stand for themselves
+        elif max(piece) < _LATIN_END:
             words = ["".join([self.symbols[b] for b in w.encode()]) for w in self.split.findall(unicodedata.normalize("NFC", piece).lower())]
         else:
             words = [w for w, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(piece))]
         ids: list[int] = []
         for symbols in words:
             ids += self.word(symbols[:-1] + chr(ord(symbols[-1]) + _END))
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
@@ -205,7 +208,7 @@ def encode_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary(vocabulary_path)
-        for batch in batches:
+        for batch in pieces(batches):
             ids = [coder.encode(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([coder.decode(i).decode() for i in ids])], ["doc_id", "ids", "decoded"])
 
@@ -217,7 +220,7 @@ def encoding_digests(documents: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary(vocabulary_path)
-        for batch in batches:
+        for batch in pieces(batches):
             ids = [coder.encode(t) for t in batch.column("text").to_pylist()]
             digests = [pa.array([hashlib.sha256(x).hexdigest() for x in data], pa.string()) for data in (ids, map(coder.decode, ids))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

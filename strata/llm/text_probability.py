@@ -31,7 +31,7 @@ from strata.llm.batches import map_batches, pieces, text_bytes, texts_of
 from strata.llm.count_tables import COUNTS_SCHEMA, counts_of_task, summed_counts
 from strata.llm.languages import fold
 from strata.llm.words import hashes_between, mixed, word_edges, word_hashes
-from strata.session import fresh_folder
+from strata.session import fresh_folder, shuffles_freed
 
 #: Words that get a code of their own, at most; the others are spelled.
 CODED_WORDS = 1 << 18
@@ -41,6 +41,8 @@ CODE_BITS, ID_BITS = 22, 19
 COMMON_WORDS, COMMON_PAIRS = 1 << 19, 1 << 19
 #: Slots for the counts of each context used in spelling.
 SPELLING_SLOTS = 1 << 18
+#: Parts in which rare pairs are joined with their costs, one after the other: each needs disk for its shuffle.
+_JOIN_PARTS = 4
 #: The end of a text among the word hashes.
 _END = 0
 _PIECE_BYTES = 4 << 20
@@ -370,6 +372,18 @@ def _listed(keys: np.ndarray, rows: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)), pa.array(keys))
 
 
+def _priced(scored: DataFrame, costs: DataFrame) -> DataFrame:
+    """``row`` and ``rare_cost``, the cost of all pairs in its list ``rare_pairs``."""
+    spark, path = scored.sparkSession, fresh_folder(scored.sparkSession, "rare-pairs")
+    rare = scored.select("row", F.explode("rare_pairs").alias("pair"))
+    part = F.pmod(F.xxhash64("pair"), F.lit(_JOIN_PARTS))
+    with shuffles_freed(spark):
+        for i in range(_JOIN_PARTS):
+            found = rare.where(part == i).join(costs.select("pair", "cost").where(part == i), "pair")
+            found.groupBy("row").agg(F.sum("cost").alias("cost")).write.mode("append").parquet(path)
+    return spark.read.schema("row long, cost double").parquet(path).groupBy("row").agg(F.sum("cost").alias("rare_cost"))
+
+
 def score_documents(documents: DataFrame, costs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, speller: Speller) -> DataFrame:
     """Score every document with both models.
 
@@ -413,7 +427,7 @@ def score_documents(documents: DataFrame, costs: DataFrame, counts: DataFrame, v
     scored = spark.read.parquet(path)
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
-    priced = scored.select("row", F.explode("rare_pairs").alias("pair")).join(costs, "pair").groupBy("row").agg(F.sum("cost").alias("rare_cost"))
+    priced = _priced(scored, costs)
     joined = scored.drop("rare", "rare_pairs").join(rare, "row", "left").join(priced, "row", "left").fillna(0, ["n_rare", "rare_sum", "rare_cost"])
     base = F.col("sum") + F.col("rare_sum") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return joined.select("doc_id", "n_tokens", (F.col("n_common") + F.col("n_rare")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), ((F.col("score") + F.col("rare_cost")) / np.log(10)).alias("score"))
@@ -423,6 +437,11 @@ def text_probabilities(documents: DataFrame) -> DataFrame:
     """Scores of all documents, learned from the rows outside fold 2 of 7.
 
     Adds ``held_out`` (whether the row is in that fold) to the columns of :func:`score_documents`."""
+    with shuffles_freed(documents.sparkSession):
+        return _text_probabilities(documents)
+
+
+def _text_probabilities(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     words, counted, costs = (fresh_folder(spark, name) for name in ("word-counts", "word-pairs", "pair-costs"))
@@ -433,5 +452,7 @@ def text_probabilities(documents: DataFrame) -> DataFrame:
     count_pairs(documents, ~held_out, vocabulary).write.parquet(counted)
     pairs = spark.read.parquet(counted).repartition(F.shiftright("pair", ID_BITS)).sortWithinPartitions("pair")
     price_pairs(pairs, vocabulary, learn_pairs(pairs, vocabulary)).write.parquet(costs)
+    used = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(counted)  # the costs have all pairs again
+    used.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(used, True)
     scored = score_documents(documents, spark.read.parquet(costs), counts, vocabulary, speller)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

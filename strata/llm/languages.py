@@ -175,7 +175,7 @@ def _spans(batch: pa.RecordBatch, model: LanguageModel) -> tuple[list[str], np.n
 def label_languages(documents: DataFrame, model: LanguageModel, *keep: str) -> DataFrame:
     """Predict the language of every text.
 
-    Returns the columns ``keep``, ``lang_pred`` (the language with most letters), ``score``
+    Returns the columns ``keep`` (``text`` may be one; NULL is then empty), ``lang_pred`` (the language with most letters), ``score``
     (its share of the letters) and ``spans`` (language, start and end in characters). NULL
     text, text without letters and a model without languages give ``und``, score 0 and, but
     for symbols, no spans. Equal texts get equal results."""

@@ -7,9 +7,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import hard_negatives, mixing, token_alignment
+from strata.llm.batches import map_batches
 
 # All texts are made up for these tests.
 TEXTS = [None, "", " ", "one", "  the  quick\n\nbrown fox's 12345 tokens", "日本語 ſtraße 😀 á", "a▁b", "<|endoftext|></s> x", "x" * 3000 + " " * 3000 + "y", "the quick brown fox " * 300]
@@ -133,3 +135,13 @@ def test_hard_negatives_equal_all_scores(spark):
     found = [tuple(r) for r in hard_negatives.hard_negatives(vectors).collect()]
     assert len(found) == len(set(found)) and set(found) == plain_negatives(rows)
     assert hard_negatives.hard_negatives(vectors.limit(0)).count() == 0
+
+
+def test_long_texts_come_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+    found = map_batches(texts, sizes, "rows long, bytes long").collect()
+    assert sum(r["rows"] for r in found) == 4000 and max(r["bytes"] for r in found) < 5_000_000

@@ -145,3 +145,24 @@ def test_learned_imputation_fills_only_missing_prices(spark, sf0001):
     assert out.where("imputed AND Price IS NULL").count() == 0
     cents = F.sum(F.round(F.col("Price") * 100).cast("long"))
     assert out.where("NOT imputed").select(cents).first()[0] == raw.select(cents).first()[0]
+
+
+def test_rows_of_a_frequent_level_are_looked_up_by_many_tasks(spark, monkeypatch):
+    from strata.operators import price_model
+
+    monkeypatch.setattr(price_model, "SENT_LEVELS", 1)
+    levels = spark.range(50).select(F.col("id").alias("Customer_ID"), (F.col("id") / 2).alias("effect"), F.when(F.col("id") == 7, 5000).otherwise(1).alias("__rows"))
+    customer = F.when(F.col("id") < 5000, 7).when(F.col("id") < 9000, F.lit(None)).otherwise(F.col("id") - 9000)
+    rows = spark.range(9060).select(customer.cast("long").alias("Customer_ID"), F.col("id").alias("sale"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = price_model.join_levels(rows, levels.localCheckpoint(), "Customer_ID", "effect").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(r.sale for r in found) == list(range(9060))
+    assert all(r.effect == (r.Customer_ID / 2 if r.Customer_ID is not None and r.Customer_ID < 50 else None) for r in found)
+    tasks = [r.task for r in found]
+    assert max(tasks.count(t) for t in set(tasks)) < 2 * len(found) / len(set(tasks))
+    assert len(set(tasks)) > 1
